@@ -1,0 +1,32 @@
+"""Parquet sinks. Outputs are written, then read back, so later stages start from storage."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path``, replacing earlier output there, and return the stored table."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
+        df.sparkSession.read.parquet(path).select(*df.columns)
+    )
+
+
+def write_parquet_observed(
+    df: DataFrame, path: str, observation: Observation, *metrics
+) -> tuple[DataFrame, dict]:
+    """Write ``df`` while computing ``metrics`` in the same job; return the table and values."""
+    observed = df.observe(observation, *metrics)
+    observed.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Cut the lineage of a small or reused table by writing it to shared storage."""
+    return write_parquet(df, path)
