@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import work_root
+
 # Largest row count a derived table may have to be broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -17,6 +19,7 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     The table is checkpointed first, so the size check does not recompute it and the join
     reads it from shared storage. Larger tables are returned unhinted for a shuffle join.
     """
+    work_root(small.sparkSession)
     stored = small.checkpoint(eager=True)
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored
