@@ -62,3 +62,13 @@ def array_sub(a: Column | str, b: Column | str) -> Column:
 
 def norm(a: Column | str) -> Column:
     return F.sqrt(F.aggregate(_col(a), F.lit(0.0), lambda acc, x: acc + x * x))
+
+
+def pinned(arr: Column) -> Column:
+    """The same array, computed once per row.
+
+    Downstream expressions that read many elements of a computed array would otherwise have
+    the whole computation inlined for every element; an identity transform keeps Catalyst
+    from collapsing the producing projection into its consumers.
+    """
+    return F.transform(arr, lambda x: x)

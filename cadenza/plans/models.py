@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadenza import config
 from cadenza.operators import clean as C
 from cadenza.operators.decompose import PCAFit, SVDFit, fit_pca, fit_svd, pca_scores_expr, svd_u_expr
+from cadenza.functions.vectors import pinned
 from cadenza.operators.features import Moments, feature_moments, features_expr
 from cadenza.sources.tables import read_tracks
 
@@ -34,7 +35,7 @@ class TrackModel:
 
     def scores(self, keep=("id", "year"), k: int | None = None) -> DataFrame:
         """Clean rows with the first k PCA scores (k from the threshold rule by default)."""
-        return self.scaled(keep).select(*keep, pca_scores_expr("scaled", self.pca, k).alias("scores"))
+        return self.scaled(keep).select(*keep, pinned(pca_scores_expr("scaled", self.pca, k)).alias("scores"))
 
     def svd_u(self, keep=("id", "year")) -> DataFrame:
         return self.scaled(keep).select(*keep, svd_u_expr("scaled", self.svd).alias("u"))
