@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cadenza import config
 from cadenza.operators import clean as C
+from cadenza.plans import cleaning
 from cadenza.operators import decompose as D
 from cadenza.operators.relational import top_n
 from cadenza.operators.sampling import sample_about_n, sample_fraction
@@ -122,3 +123,27 @@ def run_svd_report(spark: SparkSession, data_dir: str) -> SVDReport:
 
 def svd_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_svd_report(spark, data_dir).outliers
+
+
+# Reference SQL (DuckDB) for the jobs that plain SQL can state.
+
+_FEATURES = ["energy", "loudness", "danceability", "valence", "tempo", "time_signature",
+             "acousticness", "instrumentalness", "mode", "duration", "key", "speechiness"]
+_CLEAN_SQL = cleaning.CLEAN_TRACKS_SQL
+
+TRACK_FEATURE_VECTORS_SQL = f"SELECT id, year, [{', '.join(_FEATURES)}] AS features FROM ({_CLEAN_SQL})"
+
+SCALED_TRACK_FEATURES_SQL = (
+    f"WITH c AS ({_CLEAN_SQL}), s AS (SELECT "
+    + ", ".join(f"stddev_samp({f}) AS sd_{f}" for f in _FEATURES)
+    + " FROM c) SELECT id, year, ["
+    + ", ".join(f"CASE WHEN sd_{f} > 0 THEN {f} / sd_{f} ELSE 0.0 END" for f in _FEATURES)
+    + "] AS scaled FROM c, s"
+)
+
+_HASH_SQL = "(('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT / 4294967296.0)"
+
+TRACK_SAMPLE_SQL = f"SELECT * FROM ({_CLEAN_SQL}) WHERE {_HASH_SQL} < 0.1"
+
+TRACK_SAMPLE_N_SQL = (f"WITH c AS ({_CLEAN_SQL}) SELECT c.* FROM c, (SELECT COUNT(*) AS n FROM c) t "
+                      f"WHERE {_HASH_SQL} < least(1.0, 1000.0 / t.n)")

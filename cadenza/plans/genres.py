@@ -15,6 +15,7 @@ from cadenza.operators import intervention as I
 from cadenza.operators import itemsets as M
 from cadenza.operators.clean import clean_tracks
 from cadenza.operators.records import latest_per_key
+from cadenza.plans import cleaning
 from cadenza.plans.drift import band_design, distances_of
 from cadenza.plans.models import track_model
 from cadenza.session import new_run_dir
@@ -147,3 +148,33 @@ def genre_release_its(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.effects_wide(coefs).select(
         F.col("series").alias("genre"), F.col("n").cast("int"), "status", "level_change", "level_lower",
         "level_upper", "slope_change", "slope_lower", "slope_upper")
+
+
+# Reference SQL (DuckDB) for the jobs that plain SQL can state.
+
+_LIST_RE = (r"""^\s*\[\s*(('[^']*'|"[^"]*")\s*(,\s*('[^']*'|"[^"]*")\s*)*)?\]\s*$""")
+_ITEMS_SQL = (r"""list_sort(list_distinct(list_transform(regexp_extract_all(genres, '''[^'']*''|"[^"]*"'), """
+              r"""lambda s: s[2:-2])))""")
+BASKETS_CTE = (f"baskets AS (SELECT *, {_ITEMS_SQL} AS items FROM genre_tracks "
+               f"WHERE regexp_matches(genres, '{_LIST_RE.replace(chr(39), chr(39) * 2)}'))")
+
+GENRE_BASKETS_SQL = f"WITH {BASKETS_CTE} SELECT track_id, fetched_at, items FROM baskets"
+
+LATEST_RECORDS_SQL = (
+    "SELECT track_id, track_name, artist_id, artist_name, genres, popularity, release_year, fetched_at "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC) AS rn FROM genre_tracks) "
+    "WHERE rn = 1"
+)
+
+GENRE_FEATURE_PROFILE_SQL = (
+    f"WITH c AS ({cleaning.CLEAN_TRACKS_SQL}), "
+    "per_id AS (SELECT id, " + ", ".join(f"avg({f}) AS f_{f}" for f in config.FEATURE_COLUMNS)
+    + ", avg(popularity) AS pop FROM c GROUP BY id), "
+    f"latest AS ({LATEST_RECORDS_SQL}), "
+    f"lb AS (SELECT track_id AS id, {_ITEMS_SQL} AS items FROM latest "
+    f"WHERE regexp_matches(genres, '{_LIST_RE.replace(chr(39), chr(39) * 2)}')), "
+    "g AS (SELECT unnest(items) AS genre, per_id.* FROM lb JOIN per_id USING (id)) "
+    "SELECT genre, COUNT(*)::BIGINT AS tracks, ["
+    + ", ".join(f"avg(f_{f})" for f in config.FEATURE_COLUMNS)
+    + "] AS mean_features, avg(pop) AS mean_popularity FROM g GROUP BY genre"
+)

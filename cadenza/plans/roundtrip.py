@@ -31,3 +31,8 @@ def drift_effects_from_segments(spark: SparkSession, data_dir: str) -> DataFrame
     stored = spark.read.schema(seg.table.schema).parquet(seg.path).select("id", "year", "scores")
     k = vector_width(stored, "scores")
     return run_drift(spark, data_dir, stored, k).effects
+
+
+# Reference SQL (DuckDB): a round trip returns its input unchanged.
+TRACKS_CSV_ROUNDTRIP_SQL = "SELECT * FROM tracks"
+GENRE_CSV_ROUNDTRIP_SQL = "SELECT * FROM genre_tracks"

@@ -16,6 +16,7 @@ from cadenza.operators.relational import top_n_per_group
 from cadenza.operators.sampling import sample_fraction
 from cadenza.functions.vectors import pinned
 from cadenza.operators.clean import clean_tracks
+from cadenza.plans import cleaning
 from cadenza.operators.decompose import pca_scores_expr
 from cadenza.plans.models import TrackModel, scale_expr_from_columns, track_model
 from cadenza.session import new_run_dir, work_root
@@ -209,3 +210,38 @@ def pca_sample_by_date_segment(spark: SparkSession, data_dir: str, fraction: flo
     finally:
         sample.unpersist()
 
+
+
+# Reference SQL (DuckDB) for the rankings and buckets.
+
+_CLEAN_SQL = cleaning.CLEAN_TRACKS_SQL
+
+TOP_TRACKS_PER_YEAR_SQL = (
+    "SELECT year, rank, id, name, artists, popularity, release_date FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY popularity DESC, id, name) AS INTEGER) AS rank "
+    f"FROM ({_CLEAN_SQL})) WHERE rank <= 10"
+)
+
+RELEASE_DATE_SEGMENTS_SQL = (
+    f"WITH c AS ({_CLEAN_SQL}), d AS (SELECT DISTINCT release_date AS d FROM c), "
+    "p AS (SELECT d, row_number() OVER (ORDER BY d) - 1 AS p FROM d), m AS (SELECT COUNT(*) AS m FROM d), "
+    "e AS (SELECT i, (SELECT p.d FROM p WHERE p.p = CASE WHEN i = 5 THEN m.m - 1 ELSE i * (m.m // 5) END) AS e "
+    "FROM range(0, 6) r(i), m), "
+    "seg AS (SELECT a.i, a.e AS lo, b.e AS hi, strftime(a.e, '%Y-%m-%d') || ' - ' || strftime(b.e, '%Y-%m-%d') AS label "
+    "FROM e a JOIN e b ON b.i = a.i + 1) "
+    "SELECT id, release_date, COALESCE((SELECT label FROM seg WHERE seg.i < 4 AND release_date >= seg.lo "
+    "AND release_date < seg.hi ORDER BY seg.i LIMIT 1), (SELECT label FROM seg WHERE seg.i = 4)) AS segment FROM c"
+)
+
+TOP_ARTIST_BUCKETS_SQL = (
+    f"WITH c AS ({_CLEAN_SQL}), top AS (SELECT artists FROM c GROUP BY artists "
+    "ORDER BY COUNT(*) DESC, artists LIMIT 4) "
+    "SELECT id, artists, CASE WHEN artists IN (SELECT artists FROM top) THEN artists ELSE 'Others' END AS bucket FROM c"
+)
+
+POPULARITY_BINS_SQL = (
+    f"WITH c AS ({_CLEAN_SQL}), mm AS (SELECT min(popularity) AS lo, max(popularity) AS hi FROM c), "
+    "b AS (SELECT i, lo + i * (hi - lo) / 5 AS a, lo + (i + 1) * (hi - lo) / 5 AS z FROM mm, range(0, 5) r(i)) "
+    "SELECT id, popularity, (SELECT printf('%.2f-%.2f', a, z) FROM b WHERE "
+    "(b.i < 4 AND popularity >= a AND popularity < z) OR b.i = 4 ORDER BY b.i LIMIT 1) AS bin FROM c"
+)
