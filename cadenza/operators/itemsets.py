@@ -10,6 +10,7 @@ grouping columns (``by``) mine every group at once with its own support threshol
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -51,7 +52,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
                     .where(F.col("freq") >= F.col("min_count")).drop("min_count"))
     else:
         total = weighted.agg(F.sum("w").alias("n")).first()["n"] or 0
-        min_count = int(-(-Decimal(total) * Decimal(str(min_support)) // 1))
+        min_count = math.ceil(Decimal(total) * Decimal(str(min_support)))
 
         def keep(counts: DataFrame) -> DataFrame:
             return counts.where(F.col("freq") >= F.lit(min_count))
