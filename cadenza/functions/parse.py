@@ -12,6 +12,8 @@ NAN_PATTERN = r"^\s*NaN\s*$"
 YEAR_PATTERN = r"^[1-9][0-9]{3}$"
 MONTH_PATTERN = r"^[1-9][0-9]{3}-[0-9]{2}$"
 DAY_PATTERN = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}$"
+# Any of the three date forms above, tested in one match.
+DATE_PATTERN = r"^[1-9][0-9]{3}(-[0-9]{2}(-[0-9]{2})?)?$"
 # A complete list of quoted strings: [], ['a'], ["a's", 'b'] ...
 _ITEM = r"""('[^']*'|"[^"]*")"""
 LIST_PATTERN = rf"^\s*\[\s*({_ITEM}\s*(,\s*{_ITEM}\s*)*)?\]\s*$"
@@ -30,6 +32,16 @@ def parse_number(c: Column | str) -> Column:
     )
 
 
+def parse_number_or_null(c: Column | str) -> Column:
+    """Text to double with NaN and unreadable text both null, from one pattern test.
+
+    Equals ``null_if_nan(parse_number(c))``: text matching the number pattern never reads
+    as NaN, so the NaN branch can be left out.
+    """
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast("double"))
+
+
 def null_if_nan(c: Column) -> Column:
     """NaN becomes null; other values pass."""
     return F.when(~F.isnan(c), c)
@@ -38,15 +50,13 @@ def null_if_nan(c: Column) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Text to date: YYYY is 1 January, YYYY-MM the first of the month, YYYY-MM-DD that day.
 
-    Years 1000 to 9999 only; impossible days and anything else give null.
+    Years 1000 to 9999 only; impossible days and anything else give null. One pattern test
+    picks the form; the missing month and day are appended by the text's length
+    (4, 7 or 10 characters take '-01-01', '-01' or nothing).
     """
     t = F.trim(_col(c))
-    text = (
-        F.when(t.rlike(YEAR_PATTERN), F.concat(t, F.lit("-01-01")))
-        .when(t.rlike(MONTH_PATTERN), F.concat(t, F.lit("-01")))
-        .when(t.rlike(DAY_PATTERN), t)
-    )
-    return F.try_to_date(text, "yyyy-MM-dd")
+    padded = F.concat(t, F.substr(F.lit("-01-01"), F.length(t) - F.lit(3)))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(padded, "yyyy-MM-dd"))
 
 
 def parse_year(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import config
-from cadenza.functions.parse import null_if_nan, parse_date, parse_number
+from cadenza.functions.parse import null_if_nan, parse_date, parse_number, parse_number_or_null
 
 
 def cast_numbers(raw: DataFrame, columns=config.NUMERIC_TRACK_COLUMNS) -> DataFrame:
@@ -39,8 +39,8 @@ def _typed_exprs() -> dict[str, Column]:
     d = parse_date("release_date")
     e = {c: F.col(c) for c in ("id", "name", "explicit", "artists", "id_artists")}
     for c in config.NUMERIC_TRACK_COLUMNS:
-        e[c] = null_if_nan(parse_number(c))
-    e["duration"] = null_if_nan(parse_number("duration_ms")) / F.lit(60000.0)
+        e[c] = parse_number_or_null(c)
+    e["duration"] = parse_number_or_null("duration_ms") / F.lit(60000.0)
     e["release_date"] = d
     e["year"] = F.year(d)
     return e
@@ -107,7 +107,7 @@ def complete_rows(raw: DataFrame) -> DataFrame:
     for c in ("name", "explicit", "artists", "id_artists"):
         ok = ok & F.col(c).isNotNull()
     for c in config.NUMERIC_TRACK_COLUMNS + ["duration_ms"]:
-        ok = ok & null_if_nan(parse_number(c)).isNotNull()
+        ok = ok & parse_number_or_null(c).isNotNull()
     ok = ok & parse_date("release_date").isNotNull()
     return raw.where(ok)
 
