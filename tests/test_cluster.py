@@ -57,3 +57,30 @@ def test_sweep_silhouettes_match_direct_computation(spark, sf001):
     for k, s, fit in sweep:
         direct, _ = K.silhouette(m.scores().withColumn("c", fit.assign("scores")), "scores", "c", m.pca.k)
         assert s == pytest.approx(direct, abs=1e-9)
+
+
+def test_many_passes_reach_a_fixed_point(spark, sf001, monkeypatch):
+    # A seeding sample far smaller than the data forces several full-data passes.
+    monkeypatch.setattr(K, "INIT_SAMPLE_ROWS", 40)
+    m = track_model(spark, sf001)
+    sweep = K.sweep_kmeans(m.scores(), "scores", [3, 6], seed=1, d=m.pca.k, key="id")
+    rows = m.scores().collect()
+    x = np.array([r["scores"] for r in rows])
+    for k, s, fit in sweep:
+        assert fit.converged and fit.iterations > 1
+        c = ((x[:, None, :] - fit.centers[None]) ** 2).sum(2).argmin(1)
+        means = np.array([x[c == j].mean(0) for j in range(k)])
+        d2 = ((x[:, None, :] - means[None]) ** 2).sum(2)
+        assert np.all(d2[np.arange(len(x)), c] <= d2.min(1) * (1 + 1e-9) + 1e-12)
+        # brute-force silhouette on squared distances
+        full = ((x[:, None, :] - x[None]) ** 2).sum(2)
+        vals = []
+        for i in range(len(x)):
+            own = c == c[i]
+            if own.sum() <= 1:
+                vals.append(0.0)
+                continue
+            a = full[i, own].sum() / (own.sum() - 1)
+            b = min(full[i, c == j].mean() for j in range(k) if j != c[i])
+            vals.append(0.0 if max(a, b) == 0 else (b - a) / max(a, b))
+        assert s == pytest.approx(float(np.mean(vals)), rel=1e-9, abs=1e-9)
