@@ -32,17 +32,15 @@ def release_dates(raw: DataFrame) -> DataFrame:
 
 
 def _typed_exprs() -> dict[str, Column]:
-    """Expressions that read each clean-table column from the raw text columns.
+    """Expressions that read each clean-table column but the year from the raw text columns.
 
     NaN counts as missing, so every unreadable value is null.
     """
-    d = parse_date("release_date")
     e = {c: F.col(c) for c in ("id", "name", "explicit", "artists", "id_artists")}
     for c in config.NUMERIC_TRACK_COLUMNS:
         e[c] = parse_number_or_null(c)
     e["duration"] = parse_number_or_null("duration_ms") / F.lit(60000.0)
-    e["release_date"] = d
-    e["year"] = F.year(d)
+    e["release_date"] = parse_date("release_date")
     return e
 
 
@@ -56,39 +54,53 @@ def _spoken(instr: Column, speech: Column) -> Column:
     )
 
 
-def _reason(e: dict[str, Column], lo: str, hi: str) -> Column:
-    """The first rule failed, in the order 'bad_date', 'out_of_range', 'incomplete',
-    'spoken_word'; null when the row is kept."""
+def _reason(lo: str, hi: str) -> Column:
+    """Over typed columns: the first rule failed, in the order 'bad_date', 'out_of_range',
+    'incomplete', 'spoken_word'; null when the row is kept."""
     complete = F.lit(True)
     for c in config.CLEAN_TRACK_COLUMNS:
-        complete = complete & e[c].isNotNull()
-    d = e["release_date"]
+        complete = complete & F.col(c).isNotNull()
+    d = F.col("release_date")
     return (
         F.when(d.isNull(), F.lit("bad_date"))
         .when(~_in_range(d, lo, hi), F.lit("out_of_range"))
         .when(~complete, F.lit("incomplete"))
-        .when(_spoken(e["instrumentalness"], e["speechiness"]), F.lit("spoken_word"))
+        .when(_spoken(F.col("instrumentalness"), F.col("speechiness")), F.lit("spoken_word"))
     )
 
 
-def typed_tracks(raw: DataFrame) -> DataFrame:
-    """The clean-table columns read from raw text, before any row is dropped."""
+RAW_PREFIX = "_raw_"
+
+
+def typed_tracks(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """The clean-table columns read from raw text, before any row is dropped.
+
+    Each field is parsed exactly once per row. The typed row comes out of a generator over a
+    one-element array: Catalyst pushes a filter through a projection by substituting the
+    projected expressions into it, which would parse every field a second time for the
+    cleaning rules, but it cannot push a filter on generated columns beneath the generator.
+    With ``keep_raw`` the raw text columns ride along, prefixed ``_raw_``.
+    """
     e = _typed_exprs()
-    return raw.select(*[e[c].alias(c) for c in config.CLEAN_TRACK_COLUMNS])
+    fields = [e[c].alias(c) for c in config.CLEAN_TRACK_COLUMNS if c != "year"]
+    if keep_raw:
+        fields += [F.col(c).alias(RAW_PREFIX + c) for c in config.RAW_TRACK_COLUMNS]
+    generated = raw.select(F.inline(F.array(F.struct(*fields))))
+    return generated.withColumn("year", F.year("release_date")).select(
+        *config.CLEAN_TRACK_COLUMNS, *[RAW_PREFIX + c for c in config.RAW_TRACK_COLUMNS if keep_raw])
 
 
 def clean_tracks(raw: DataFrame, lo: str = config.RELEASE_FROM, hi: str = config.RELEASE_TO) -> DataFrame:
     """Typed, complete, in-range rows without spoken word; repeated rows stay repeated."""
-    typed = typed_tracks(raw)
-    return typed.where(_reason({c: F.col(c) for c in config.CLEAN_TRACK_COLUMNS}, lo, hi).isNull())
+    return typed_tracks(raw).where(_reason(lo, hi).isNull())
 
 
 def track_rejects(raw: DataFrame, lo: str = config.RELEASE_FROM, hi: str = config.RELEASE_TO) -> DataFrame:
     """Raw rows that cleaning drops, unchanged, with the first rule each fails."""
-    reason = _reason(_typed_exprs(), lo, hi)
-    return raw.select(*config.RAW_TRACK_COLUMNS, reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    typed = typed_tracks(raw, keep_raw=True)
+    return typed.select(
+        *[F.col(RAW_PREFIX + c).alias(c) for c in config.RAW_TRACK_COLUMNS], _reason(lo, hi).alias("reason")
+    ).where(F.col("reason").isNotNull())
 
 
 def in_date_range(raw: DataFrame, lo: str = config.RELEASE_FROM, hi: str = config.RELEASE_TO) -> DataFrame:
@@ -122,8 +134,8 @@ def spoken_word(raw: DataFrame) -> DataFrame:
 
 def stage_counts(raw: DataFrame, lo: str = config.RELEASE_FROM, hi: str = config.RELEASE_TO) -> DataFrame:
     """Rows surviving each cleaning stage, from one scan and one global aggregate."""
-    r = _reason(_typed_exprs(), lo, hi)
-    agg = raw.agg(
+    r = F.col("reason")
+    agg = typed_tracks(raw).select(_reason(lo, hi).alias("reason")).agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(r.isNull() | r.isin("incomplete", "spoken_word")).alias("dated"),
         F.count_if(r.isNull() | (r == "spoken_word")).alias("complete"),
