@@ -84,3 +84,27 @@ def test_many_passes_reach_a_fixed_point(spark, sf001, monkeypatch):
             b = min(full[i, c == j].mean() for j in range(k) if j != c[i])
             vals.append(0.0 if max(a, b) == 0 else (b - a) / max(a, b))
         assert s == pytest.approx(float(np.mean(vals)), rel=1e-9, abs=1e-9)
+
+
+def test_empty_partitions_and_repeated_rows(spark):
+    # More partitions than rows leaves some tasks with no batch at all; repeated rows must
+    # share a cluster.
+    pts = [[0.0, 0.0], [0.0, 0.0], [0.0, 1.0], [9.0, 9.0], [9.0, 9.0], [10.0, 9.0]]
+    df = spark.createDataFrame([(f"r{i}", p) for i, p in enumerate(pts)], "id string, v array<double>")
+    df = df.repartition(12)
+    sweep = K.sweep_kmeans(df, "v", [2, 3], seed=1, d=2, key="id")
+    by_k = {k: (s, fit) for k, s, fit in sweep}
+    s2, fit2 = by_k[2]
+    assert fit2.converged and sorted(fit2.sizes) == [3, 3]
+    assert np.allclose(fit2.centers, [[0.0, 1 / 3], [28 / 3, 9.0]])
+    x = np.array(pts)
+    c = ((x[:, None, :] - fit2.centers[None]) ** 2).sum(2).argmin(1)
+    full = ((x[:, None, :] - x[None]) ** 2).sum(2)
+    vals = []
+    for i in range(len(x)):
+        own = c == c[i]
+        a = full[i, own].sum() / (own.sum() - 1)
+        b = full[i, ~own].mean()
+        vals.append((b - a) / max(a, b))
+    assert s2 == pytest.approx(float(np.mean(vals)), rel=1e-9)
+    assert by_k[3][1].converged and sum(by_k[3][1].sizes) == 6
