@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from cadenza.llm.tables import documents, store
 BANDS, ROWS = 30, 5
 BATCH = 30
 MISS = 1e-6
+#: All pairs between groups are made in buckets of up to so many members; larger ones are compared
+#: in blocks of so many documents.
+SMALL_BUCKET, BLOCK = 32, 1024
 _SEEDS = np.random.default_rng(77).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32)
 _FLIP, _TIMES = _SEEDS[0][:, None], _SEEDS[1][:, None] | np.uint32(1)
 
@@ -69,7 +73,7 @@ def _sets(size: int):
         for batch in batches:
             for lo, hi, data, offsets in words.chunks(batch.column(1)):
                 hashes, rows = words.word_hashes(data, offsets)
-                sets = [words.shingles(hashes[rows[i]:rows[i + 1]], size).view(np.int64) for i in range(hi - lo)]
+                sets = [np.sort(words.shingles(hashes[rows[i]:rows[i + 1]], size).view(np.int64)) for i in range(hi - lo)]
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(ends, np.concatenate(sets))],
@@ -82,15 +86,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return data[offsets[0]:offsets[-1]].view(np.uint32).reshape(len(column), BANDS * ROWS)
 
 
+def _band_hashes(signatures: np.ndarray) -> np.ndarray:
+    values = signatures.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    total = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), values.shape[:2])
+    for k in range(ROWS):
+        total = words.mix(total + values[:, :, k])
+    return total.view(np.int64)
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = _matrix(batch.column(1)).reshape(-1, BANDS, ROWS).astype(np.uint64)
-        total = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), values.shape[:2])
-        for k in range(ROWS):
-            total = words.mix(total + values[:, :, k])
+        hashes = _band_hashes(_matrix(batch.column(1)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(total.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))],
-            ["bucket", "doc"])
+            [pa.array(hashes.reshape(-1)), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], ["bucket", "doc"])
 
 
 def _promising(least: list[int]):
@@ -106,6 +114,52 @@ def _promising(least: list[int]):
     return run
 
 
+def _links_between(least: list[int], percent: int):
+    def run(key: tuple, outside: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        """One confirmed link from each outside document to every other group that it has in a block.
+
+        Pairs that meet in several buckets are confirmed in that of their first common band."""
+        links: list[tuple[int, int]] = []
+        if len(outside) and len(members):
+            one, two = (np.frombuffer(b"".join(x["signature"]), np.uint32).reshape(len(x), -1) for x in (outside, members))
+            bands, own = _band_hashes(two), _band_hashes(one)
+            docs, labels = members["doc"].to_numpy(), members["label"].to_numpy()
+            sizes = members["shingles"].map(len).to_numpy()
+            starts, every = np.cumsum(sizes) - sizes, np.concatenate(members["shingles"].to_numpy())
+            for i, (doc, label, shingles) in enumerate(zip(outside["doc"], outside["label"], outside["shingles"])):
+                alive, equal = np.flatnonzero(labels != label), np.zeros(len(docs), np.int64)
+                for k, most in enumerate(least):
+                    part = slice(k * BATCH, (k + 1) * BATCH)
+                    equal[alive] += (two[alive, part] == one[i, part]).sum(axis=1)
+                    alive = alive[equal[alive] >= most]
+                common = bands[alive] == own[i]
+                alive = alive[own[i][common.argmax(axis=1)] == key[0]]
+                for group in np.unique(labels[alive]):
+                    near = alive[labels[alive] == group]
+                    for m in near[np.argsort(-equal[near], kind="stable")]:
+                        theirs = every[starts[m]:starts[m] + sizes[m]]
+                        place = np.minimum(np.searchsorted(shingles, theirs), len(shingles) - 1)
+                        both = int((shingles[place] == theirs).sum())
+                        if 100 * both >= percent * (len(shingles) + len(theirs) - both):
+                            links.append((min(doc, docs[m]), max(doc, docs[m])))
+                            break
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return run
+
+
+def _compare_blocks(outside: DataFrame, members: DataFrame, content: DataFrame, least: list[int], percent: int) -> DataFrame:
+    """Confirmed links (a, b) between the groups of large buckets, found block by block."""
+    ways = {"across": f"ceil((n_members - n_main) / {BLOCK})", "down": f"ceil(n_members / {BLOCK})"}
+
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.join(content, "doc").selectExpr(
+            "bucket AS cell", f"pmod(xxhash64(doc), {ways[own]}) AS {own}", f"explode(sequence(0L, {ways[other]} - 1)) AS {other}",
+            "doc AS doc", "label AS label", "signature AS signature", "shingles AS shingles").groupBy("cell", "across", "down")
+
+    return blocks(outside, "across", "down").cogroup(blocks(members, "down", "across")).applyInPandas(
+        _links_between(least, percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
                           miss: float = MISS) -> DataFrame:
     """Groups of near copies: one row (doc_id, n_shingles, component_id, kept) per input row.
@@ -119,9 +173,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     null doc_id is linked with nothing: its component is null and it is kept.
 
     Equal shingle sets are collapsed first. In each bucket the members are compared with one
-    member, and those that this joins need no further comparison among each other; the rest is
-    then compared with all members outside its group, so that no link between groups is lost
-    and a bucket of thousands of near copies never makes all its pairs.
+    member, and those that this joins need no further comparison among each other. The rest is
+    then compared with all members outside its group: pair by pair in small buckets, block by block
+    in large ones, which give one link for each document and other group. So no link between groups
+    is lost, and a bucket of thousands of near copies never makes all its pairs.
     """
     if BATCH * len(least := least_matches(min_percent, miss)) != BANDS * ROWS:
         raise ValueError("the batches must cover the signature")
@@ -154,16 +209,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     pivots = members.groupBy("bucket").agg(F.min("doc").alias("other"))
     tried = store(members.join(pivots, "bucket").where("doc != other").selectExpr(*ordered).distinct(), "pairs")
     links = confirmed(tried)
-    groups = connected_components(links)
-    labelled = store(members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                     .selectExpr("bucket", "doc", "coalesce(component, doc) AS label"), "labelled")
-    largest = (labelled.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
-               .agg(F.max_by("label", "n").alias("main"), F.count("*").alias("labels")).where("labels > 1"))
-    mixed = labelled.join(largest.select("bucket", "main"), "bucket")
-    outside = mixed.where("label != main").selectExpr("bucket", "doc AS other", "label AS other_label")
-    rest = (mixed.join(outside, "bucket").where("label != other_label").selectExpr(*ordered).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirmed(rest)).unionByName(copies)
+
+    def outside_pairs(most: int | None) -> tuple[DataFrame, DataFrame]:
+        """Members of buckets with several groups, and those among them outside the largest group;
+        of the small buckets, or of the others."""
+        labelled = store(members.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left")
+                         .selectExpr("bucket", "doc", "coalesce(component, doc) AS label"), "labelled")
+        largest = (labelled.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+                   .agg(F.max_by("label", "n").alias("main"), F.count("*").alias("labels"), F.sum("n").alias("n_members"), F.max("n").alias("n_main"))
+                   .where(f"labels > 1 AND n_members {'<=' if most else '>'} {SMALL_BUCKET}"))
+        mixed = labelled.join(largest, "bucket")
+        return mixed, mixed.where("label != main")
+
+    mixed, outside = outside_pairs(SMALL_BUCKET)
+    rest = (mixed.join(outside.selectExpr("bucket", "doc AS other", "label AS other_label"), "bucket")
+            .where("label != other_label").selectExpr(*ordered).distinct().join(tried, ["a", "b"], "left_anti"))
+    links = store(links.unionByName(confirmed(rest)), "links")
+    mixed, outside = outside_pairs(None)
+    content = unique.select("doc", "signature").join(sets, "doc")
+    links = links.unionByName(store(_compare_blocks(outside, mixed, content, least, min_percent), "links"))
+    links = links.unionByName(copies)
     component = connected_components(links).withColumnRenamed("node", "doc_id")
     return (signed.select("doc_id", "n_shingles").join(component, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
