@@ -64,8 +64,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([text[w["start"]:w["start"] + w["n"] + LENGTH - 1] for w in wanted], pa.binary())], ["doc_id", "start", "anchor", "bytes"])
 
 
+def _trimmed(block: pd.DataFrame) -> pd.DataFrame:
+    """The stretches from their first to their last string whose hash occurs twice in the block."""
+    sizes = block["bytes"].map(len).to_numpy()
+    data = np.frombuffer(b"".join(block["bytes"]), np.uint8)
+    ends = np.cumsum(sizes)
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    places = np.flatnonzero(np.arange(len(data)) + LENGTH <= ends[of])
+    sums = words.prefix_hash(data, _VALUES)
+    hashes = words.mix((sums[places + LENGTH] - sums[places]) * words.powers(len(data) + 1)[1][places])
+    _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    places = places[count[kind] > 1]
+    kept, first = np.unique(of[places], return_index=True)
+    last = np.append(first[1:], len(places))[:len(kept)] - 1
+    begin = (ends - sizes)[kept]
+    lo, hi = places[first] - begin, places[last] - begin + LENGTH
+    rows = block.iloc[kept]
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "start": rows["start"].to_numpy() + lo,
+                         "bytes": [b[i:j] for b, i, j in zip(rows["bytes"], lo, hi)]})
+
+
 def _later_copies(block: pd.DataFrame) -> pd.DataFrame:
-    """Starts of the strings in a block of stretches that also start earlier in the corpus."""
+    """Runs of strings in a block of stretches that also start earlier in the corpus."""
+    block = _trimmed(block)
+    if not len(block):
+        return pd.DataFrame({"doc_id": [], "start": [], "n": []})
     text, order = sort_suffixes(list(block["bytes"]))
     sizes = block["bytes"].map(len).to_numpy()
     first = np.cumsum(sizes + 1) - sizes - 1
@@ -81,7 +104,12 @@ def _later_copies(block: pd.DataFrame) -> pd.DataFrame:
     docs, starts, interval = docs[sort], starts[sort], interval[sort]
     head = np.searchsorted(interval, interval)
     later = (docs != docs[head]) | (starts != starts[head])
-    return pd.DataFrame({"doc_id": docs[later], "start": starts[later], "n": np.ones(int(later.sum()), np.int32)})
+    docs, starts = (x[later] for x in (docs, starts))
+    sort = np.lexsort((starts, docs))
+    docs, starts = docs[sort], starts[sort]
+    new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + 1))[:len(docs)])
+    ends = np.append(new[1:], len(docs))[:len(new)] - 1
+    return pd.DataFrame({"doc_id": docs[new], "start": starts[new], "n": (starts[ends] - starts[new] + 1).astype(np.int32)})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
