@@ -46,7 +46,7 @@ def codewords(n: int) -> np.ndarray:
     """One row of -1 and 1 per language: all ways to split up to five languages, else of many
     random codes the one whose closest rows differ most."""
     if n <= 5:
-        splits = np.arange(1, max(1, 1 << (n - 1)))
+        splits = np.arange(1, 1 << max(0, n - 1))
         return np.where(splits[None, :] >> np.arange(n)[:, None] & 1, 1.0, -1.0)
     draw, best = np.random.default_rng(5), (-1, None)
     for _ in range(50):
