@@ -15,8 +15,9 @@ DAY_PATTERN = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}$"
 # Any of the three date forms above, tested in one match.
 DATE_PATTERN = r"^[1-9][0-9]{3}(-[0-9]{2}(-[0-9]{2})?)?$"
 # A complete list of quoted strings: [], ['a'], ["a's", 'b'] ...
-_ITEM = r"""('[^']*'|"[^"]*")"""
-LIST_PATTERN = rf"^\s*\[\s*({_ITEM}\s*(,\s*{_ITEM}\s*)*)?\]\s*$"
+# The repetition is possessive: it never backtracks, so a list may have any number of items.
+_ITEM = r"""(?:'[^']*'|"[^"]*")"""
+LIST_PATTERN = rf"^\s*\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*+\s*)?\]\s*$"
 
 
 def _col(c: Column | str) -> Column:

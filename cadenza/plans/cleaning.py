@@ -90,8 +90,8 @@ def clean_tracks_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table with one folder per year; rows per written year partition."""
     out = f"{new_run_dir(spark, 'clean_tracks_by_year')}/clean_tracks"
     clean = C.clean_tracks(read_tracks(spark, data_dir))
-    # Cluster rows by year before the write so each task writes few year folders.
-    clean.repartition("year").write.mode("overwrite").partitionBy("year").parquet(out)
+    # Rows meet by year, so each task writes few year folders; a large year is split among tasks.
+    clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out)
     stored = spark.read.parquet(out)
     return stored.groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 

@@ -35,8 +35,7 @@ def track_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each clean track's cluster among k on its PCA scores; centres are logged."""
     m = track_model(spark, data_dir)
     fit = K.fit_kmeans(m.scores(), "scores", k, seed=config.KMEANS_SEED, d=m.pca.k, key="id")
-    log.info("k-means centres (k=%d, %d passes, converged=%s): %s", k, fit.iterations,
-             fit.converged, fit.centers.tolist())
+    log.info("k-means centres (k=%d, %d passes): %s", k, fit.iterations, fit.centers.tolist())
     return _labelled(m.scores(), fit).select("id", "year", "cluster")
 
 

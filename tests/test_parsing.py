@@ -55,3 +55,10 @@ def test_lists(spark):
     got = _one_col(spark, vals, parse_list)
     assert got == [["pop", "rock"], ["pop", "rock"], [], None, None, ["a", "b"],
                    ["Rock", "children's music", "rock "], None]
+
+
+def test_lists_of_any_length(spark):
+    vals = [str([f"genre {i}" for i in range(50_000)]), "['a',]", "['a', 'b'", "['a' 'b']", " [ 'a' , \"b's\" ] "]
+    got = _one_col(spark, vals, parse_list)
+    assert len(got[0]) == 50_000
+    assert got[1:] == [None, None, None, ["a", "b's"]]
