@@ -9,7 +9,7 @@ first stays. Longer repeated runs are unions of the shortest ones that count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.columns import let, text_words
@@ -18,13 +18,11 @@ from cadenza.llm.tables import documents, store
 MIN_WORDS = 5
 
 
-def _ahead(value: Column, by: int) -> Column:
-    """The value of the line ``by`` lines later in the same document, null if that line is unique."""
-    return F.max(value).over(_lines_ahead(by, by))
-
-
-def _lines_ahead(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy("doc_id").orderBy("line").rangeBetween(first, last)
+def _ahead(value: str, by: int) -> Column:
+    """The value of the line ``by`` lines later (or earlier, if negative) in the same document; null
+    if there is none, or one up to there occurs nowhere else."""
+    order = Window.partitionBy("doc_id").orderBy("line")
+    return F.when(F.lead("line", by).over(order) == F.col("line") + by, F.lead(value, by).over(order))
 
 
 def rank_suffixes(lines: DataFrame, depth: int) -> DataFrame:
@@ -38,7 +36,7 @@ def rank_suffixes(lines: DataFrame, depth: int) -> DataFrame:
     first = slices.join(before, "slice").selectExpr("id", "before + sum(n) OVER (PARTITION BY slice ORDER BY id) - n AS r0")
     ranked = store(lines.join(first, "id"), "ranks")
     for k in range(depth):
-        pairs = ranked.withColumn("next", F.coalesce(_ahead(F.col(f"r{k}"), 1 << k), F.lit(-1)))
+        pairs = ranked.withColumn("next", F.coalesce(_ahead(f"r{k}", 1 << k), F.lit(-1)))
         counts = pairs.groupBy(f"r{k}", "next").agg(F.count("*").alias("n"))
         refined = counts.selectExpr(f"r{k}", "next", f"r{k} + sum(n) OVER (PARTITION BY r{k} ORDER BY next) - n AS r{k + 1}")
         ranked = store(pairs.join(refined, [f"r{k}", "next"]).drop("next"), "ranks")
@@ -64,9 +62,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def shortest(sign: int) -> Column:
         """Fewest lines from here on (or up to here) with enough words, all of them repeated."""
-        runs = [(n, _lines_ahead(*sorted((0, sign * (n - 1))))) for n in range(1, min_words + 1)]
-        return F.coalesce(*[F.when((F.sum("words").over(w) >= min_words) & (F.count("*").over(w) == n), n) for n, w in runs])
-
+        total, runs = F.col("words"), []
+        for n in range(1, min_words + 1):
+            runs.append(F.when(total >= min_words, n))
+            total = total + F.col(f"words{sign * n}") if n < min_words else total
+        return F.coalesce(*runs)
+
+    near = [sign * n for sign in (1, -1) for n in range(1, min_words)]
+    ranked = ranked.select("*", *[_ahead("words", by).alias(f"words{by}") for by in near])
     ends = ranked.withColumn("ahead", shortest(1)).withColumn("back", shortest(-1))
     runs = ends.selectExpr("doc_id", "explode(array(struct(line AS line, ahead AS n), struct(line - back + 1 AS line, back AS n))) AS run").selectExpr("doc_id", "run.*").where("n IS NOT NULL").distinct()
     names = ranked.select("doc_id", "line", F.array(*[f"r{k}" for k in range(depth + 1)]).alias("ranks"))
