@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def date_edges(df: DataFrame, date_col: str, n: int) -> list:
@@ -78,3 +79,31 @@ def equal_width_bins(df: DataFrame, col: str, n: int, out: str = "bin") -> DataF
         for i in range(n - 2, -1, -1):
             expr = F.when((v >= F.lit(edges[i])) & (v < F.lit(edges[i + 1])), F.lit(labels[i])).otherwise(expr)
     return df.withColumn(out, expr)
+
+
+def typed_buckets(df: DataFrame, col: str, n: int) -> tuple[Column, Column]:
+    """Bucket number (1 to n) and label of a column's values, by the column's type.
+
+    Dates get segments of equally many distinct dates, numbers bins of equal width, and other
+    values the n - 1 most frequent ones, most frequent first, then 'Others'. Edges and values are
+    those of ``date_segments``, ``equal_width_bins`` and ``top_categories``. Nulls stay null.
+    """
+    kind, c = df.schema[col].dataType, F.col(col)
+    if not isinstance(kind, (T.DateType, T.NumericType)):
+        keep = top_values(df, col, n - 1)
+        bucket = F.lit(n)
+        for i, value in enumerate(keep, start=1):
+            bucket = F.when(c == F.lit(value), i).otherwise(bucket)
+        bucket = F.when(c.isNotNull(), bucket)
+        return bucket, F.when(bucket < n, c.cast("string")).when(bucket == n, "Others")
+    dated = isinstance(kind, T.DateType)
+    edges = date_edges(df, col, n) if dated else equal_width_edges(df, col, n)
+    if not edges:
+        return F.lit(None).cast("int"), F.lit(None).cast("string")
+    shown = [e.isoformat() if dated else f"{e:.2f}" for e in edges]
+    bucket = F.lit(n)
+    for i in range(n - 2, -1, -1):
+        bucket = F.when((c >= F.lit(edges[i])) & (c < F.lit(edges[i + 1])), i + 1).otherwise(bucket)
+    labels = F.array(*[F.lit(f"{a}{' - ' if dated else '-'}{b}") for a, b in zip(shown, shown[1:])])
+    bucket = F.when(c.isNotNull(), bucket)
+    return bucket, F.get(labels, bucket - 1)

@@ -152,10 +152,13 @@ def stage_counts(raw: DataFrame, lo: str = config.RELEASE_FROM, hi: str = config
 def id_duplicates(raw: DataFrame, key: str = "id") -> DataFrame:
     """Ids on two or more rows: their row count and number of distinct versions.
 
-    Versions compare all columns with nulls equal. Exact repeats collapse in the first,
-    map-side combined aggregation, so a hot id never lands whole on one task.
+    Versions compare all columns with nulls equal, by a SHA-256 of the row as JSON (which names
+    the columns present, so null differs from any text); only ids and digests are shuffled. Exact
+    repeats collapse in the first, map-side combined aggregation, so a hot id never lands whole
+    on one task.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    version = F.sha2(F.to_json(F.struct(*raw.columns)), 256).alias("_version")
+    versions = raw.select(key, version).groupBy(key, "_version").agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(key)
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions"))

@@ -6,28 +6,28 @@ moving forms are range windows over that period-sized table, never over the enti
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.relational import checked_broadcast
-
 
 def vector_width(df: DataFrame, vector_col: str) -> int:
     row = df.select(F.size(vector_col).alias("k")).where(F.col("k") >= 0).first()
     return int(row["k"]) if row else 0
 
 
-def period_sums(df: DataFrame, vector_col: str, period: str, k: int) -> DataFrame:
-    """Rows and element sums per period (partially aggregated on every partition)."""
+def period_sums(df: DataFrame, vector_col: str, period: str, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and element sums per period and group (partially aggregated on every partition)."""
     v = F.col(vector_col)
-    return df.groupBy(period).agg(
+    return df.groupBy(*by, period).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(v[i]).alias(f"_s{i}") for i in range(k)]
     )
 
 
 def centroids(df: DataFrame, vector_col: str, period: str = "year", mode: str = "cohort",
-              window: int = 2, k: int | None = None) -> DataFrame:
-    """Mean vector per period.
+              window: int = 2, k: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Mean vector per period, within each group of the columns ``by``.
 
     ``cohort``: rows of the period. ``history``: rows up to and including the period.
     ``recent``: rows with period in [p - window, p] by value; the first ``window`` distinct
@@ -36,19 +36,20 @@ def centroids(df: DataFrame, vector_col: str, period: str = "year", mode: str =
     if mode not in ("cohort", "history", "recent"):
         raise ValueError(f"unknown centroid mode {mode!r}")
     k = vector_width(df, vector_col) if k is None else k
-    sums = period_sums(df, vector_col, period, k)
+    sums = period_sums(df, vector_col, period, k, by)
+    ordered = Window.partitionBy(*by).orderBy(period)
     names = ["n"] + [f"_s{i}" for i in range(k)]
     if mode == "cohort":
         acc = sums
     else:
-        frame = (Window.orderBy(period).rangeBetween(Window.unboundedPreceding, 0) if mode == "history"
-                 else Window.orderBy(period).rangeBetween(-window, 0))
-        acc = sums.select(period, *[F.sum(c).over(frame).alias(c) for c in names],
-                          F.row_number().over(Window.orderBy(period)).alias("_pos"))
+        frame = (ordered.rangeBetween(Window.unboundedPreceding, 0) if mode == "history"
+                 else ordered.rangeBetween(-window, 0))
+        acc = sums.select(*by, period, *[F.sum(c).over(frame).alias(c) for c in names],
+                          F.row_number().over(ordered).alias("_pos"))
         if mode == "recent":
             acc = acc.where(F.col("_pos") > window)
     return acc.select(
-        period, F.col("n").cast("bigint").alias("n"),
+        *by, period, F.col("n").cast("bigint").alias("n"),
         F.array(*[(F.col(f"_s{i}") / F.col("n")).alias(f"c{i}") for i in range(k)]).alias("centroid"),
     )
 
@@ -87,15 +88,14 @@ def _distance(a: Column, b: Column, k: int) -> Column:
 
 
 def attach_distance(df: DataFrame, cents: DataFrame, vector_col: str, period: str = "year",
-                    k: int | None = None, out: str = "distance") -> DataFrame:
+                    k: int | None = None, out: str = "distance", by: Sequence[str] = ()) -> DataFrame:
     """Rows whose period has a centroid, with their Euclidean distance from it.
 
-    The centroid table is period-sized; it is broadcast after a size check, so a period
-    holding a third of all rows never concentrates on one task.
+    The centroid table is period-sized. Given as a stored table, its size in bytes is known and
+    Spark broadcasts it, so a period holding a third of all rows never concentrates on one task.
     """
     k = vector_width(df, vector_col) if k is None else k
-    small = checked_broadcast(cents.select(period, F.col("centroid").alias("_centroid")))
-    joined = df.join(small, period, "inner")
+    joined = df.join(cents.select(*by, period, F.col("centroid").alias("_centroid")), [*by, period], "inner")
     return joined.withColumn(out, _distance(F.col(vector_col), F.col("_centroid"), k)).drop("_centroid")
 
 
@@ -114,13 +114,27 @@ def distance_bins(df: DataFrame, distance: str = "distance", width: float = 1.0,
     )
 
 
-def bin_counts(binned: DataFrame, period: str = "year") -> DataFrame:
-    """Rows per (period, band)."""
-    return binned.groupBy(period, "bin_index", "distance_bin").agg(
+def bin_counts(binned: DataFrame, period: str = "year", by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (period, band), within each group of the columns ``by``."""
+    return binned.groupBy(*by, period, "bin_index", "distance_bin").agg(
         F.count(F.lit(1)).cast("bigint").alias("track_count")
     )
 
 
+def bin_pivot(counts: DataFrame, period: str = "year", first: int = 1, last: int = 8,
+              fill_zero: bool = False) -> DataFrame:
+    """One row per period and one column per band, bin_1 to bin_8, in the order of the bands.
+
+    Bands outside ``first`` to ``last`` are left out, and periods that have no other. A band
+    without rows in a period is null, or 0 with ``fill_zero``.
+    """
+    bands = list(range(first, last + 1))
+    wide = (counts.where(F.col("bin_index").between(first, last)).groupBy(period)
+            .pivot("bin_index", bands).agg(F.sum("track_count")))
+    cell = lambda b: F.coalesce(F.col(str(b)), F.lit(0)) if fill_zero else F.col(str(b))
+    return wide.select(period, *[cell(b).cast("bigint").alias(f"bin_{b}") for b in bands])
+
+
 def distance_quantiles(df: DataFrame, distance: str = "distance", period: str = "year",
                        accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of distance per period (rank error

@@ -16,79 +16,50 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza import config
 
 BASE_TERMS = ["intercept", "trend", "level_change", "slope_change"]
-MAX_EVENT_TERMS = 10_000
-
-
-@dataclass(frozen=True)
-class EventTerm:
-    name: str
-    periods: tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class Design:
-    """What the design contains: intervention time, events and the Fourier cycle."""
+    """What the design contains beside its events: intervention time and the Fourier cycle."""
 
     t0: int = config.ITS_T0
-    events: tuple[EventTerm, ...] = ()
     cycle: float = config.ITS_CYCLE
     order: int = config.ITS_ORDER
     origin: int = config.ITS_ORIGIN
 
     @property
     def fourier_terms(self) -> list[str]:
-        out = []
-        for k in range(1, self.order + 1):
-            out += [f"sin{k}", f"cos{k}"]
-        return out
+        return [f"{wave}{k}" for k in range(1, self.order + 1) for wave in ("sin", "cos")]
 
-    @property
-    def event_terms(self) -> list[str]:
-        return [e.name for e in self.events]
 
-    @property
-    def terms(self) -> list[str]:
-        return BASE_TERMS + self.event_terms + self.fourier_terms
+def event_terms(events: DataFrame) -> DataFrame:
+    """Rows (term, period): the periods in which each event term is 1.
 
+    ``events`` holds event_name, ds, lower_window and upper_window (null: 0). For every offset o
+    from the lower to the upper window there is a term, 1 in period p when p - o is the year of
+    one of the event's dates. It is named after the event, with _o unless o is 0. A window whose
+    lower end exceeds its upper end is empty; repeated rows count once.
+    """
+    dated = events.where(F.col("event_name").isNotNull() & F.col("ds").isNotNull()).select(
+        "event_name", F.year("ds").alias("y"), F.coalesce("lower_window", F.lit(0)).cast("int").alias("lo"),
+        F.coalesce("upper_window", F.lit(0)).cast("int").alias("hi"))
+    each = dated.where("lo <= hi").select("event_name", "y", F.explode(F.sequence("lo", "hi")).alias("o"))
+    name = F.when(F.col("o") == 0, F.col("event_name")).otherwise(F.concat_ws("_", "event_name", "o"))
+    return each.select(name.alias("term"), (F.col("y") + F.col("o")).alias("period")).distinct()
 
-def event_terms(events: DataFrame) -> tuple[EventTerm, ...]:
-    """Event indicator terms from an event table (event_name, ds, lower_window, upper_window).
 
-    For each event name and offset o in its window, the term is 1 in period p when p - o is
-    the year of one of that event's dates; repeated rows count once. The table holds
-    definitions, not data, and is checked to be small before it is read on the driver.
-    """
-    distinct = events.select(
-        "event_name", F.year("ds").alias("y"), "lower_window", "upper_window"
-    ).where(F.col("event_name").isNotNull() & F.col("y").isNotNull()).distinct()
-    rows = distinct.limit(MAX_EVENT_TERMS + 1).collect()
-    if len(rows) > MAX_EVENT_TERMS:
-        raise ValueError("event table too large for indicator terms")
-    periods: dict[tuple[str, int], set[int]] = {}
-    for r in rows:
-        lo, hi = int(r["lower_window"] or 0), int(r["upper_window"] or 0)
-        for o in range(min(lo, hi), max(lo, hi) + 1):
-            periods.setdefault((r["event_name"], o), set()).add(int(r["y"]) + o)
-    out = []
-    for (name, o), ps in sorted(periods.items()):
-        out.append(EventTerm(name if o == 0 else f"{name}_{o}", tuple(sorted(ps))))
-    return tuple(out)
-
-
-def design_columns(design: Design, period: str = "year") -> dict[str, object]:
+def design_columns(design: Design, period: str = "year") -> dict[str, Column]:
     t = F.col(period)
     cols = {
         "step": F.when(t >= design.t0, 1).otherwise(0),
         "ramp": F.greatest(t - F.lit(design.t0), F.lit(0)),
     }
-    for e in design.events:
-        cols[e.name] = F.when(t.isin(*e.periods), 1).otherwise(0) if e.periods else F.lit(0)
     phase = (t - F.lit(design.origin)).cast("double") * F.lit(2 * np.pi / design.cycle)
     for k in range(1, design.order + 1):
         cols[f"sin{k}"] = F.sin(phase * F.lit(float(k)))
@@ -103,15 +74,18 @@ def its_design(series: DataFrame, design: Design, period: str = "year") -> DataF
                          c["step"].alias("step"), c["ramp"].cast("int").alias("ramp"))
 
 
-def its_event_values(series: DataFrame, design: Design, period: str = "year") -> DataFrame:
-    """(series, period, term, value), one row per event term."""
-    c = design_columns(design, period)
-    if not design.events:
-        return series.select("series", period, F.lit(None).cast("string").alias("term"),
-                             F.lit(None).cast("int").alias("value")).limit(0)
-    pairs = F.array(*[F.struct(F.lit(e.name).alias("term"), c[e.name].cast("int").alias("value"))
-                      for e in design.events])
-    return series.select("series", period, F.inline(pairs))
+def its_event_values(series: DataFrame, events: DataFrame, period: str = "year") -> DataFrame:
+    """(series, period, term, value), one row per event term; ``events`` as in event_terms.
+
+    Each term gets a calendar of the periods that the series span, which is joined by period.
+    """
+    span = series.agg(F.min(period).alias("first"), F.max(period).alias("last")).first()
+    periods = F.sequence(F.lit(span["first"]).cast("int"), F.lit(span["last"]).cast("int"))
+    fired = event_terms(events)
+    calendar = fired.select("term").distinct().select("term", F.explode(periods).alias("period"))
+    values = calendar.join(fired.withColumn("value", F.lit(1)), ["term", "period"], "left")
+    return series.select("series", F.col(period)).join(values.withColumnRenamed("period", period), period).select(
+        "series", period, "term", F.coalesce("value", F.lit(0)).alias("value"))
 
 
 def its_fourier(series: DataFrame, design: Design, period: str = "year") -> DataFrame:
@@ -119,35 +93,47 @@ def its_fourier(series: DataFrame, design: Design, period: str = "year") -> Data
     return series.select("series", period, *[c[n].alias(n) for n in design.fourier_terms])
 
 
-def full_design(series: DataFrame, design: Design, period: str = "year") -> DataFrame:
-    """series, period, y and every design column, ready for the grouped solve."""
+def full_design(series: DataFrame, design: Design, events: DataFrame | None = None,
+                period: str = "year") -> DataFrame:
+    """series, period, y, the design columns and the event terms that are 1, ready for the solve.
+
+    Event terms travel as an array of names, so an event may have any name.
+    """
     c = design_columns(design, period)
-    extra = [c[e].alias(e) for e in design.event_terms] + [c[f].alias(f) for f in design.fourier_terms]
-    return series.select(
+    designed = series.select(
         "series", F.col(period).alias("period"), F.col("y").cast("double").alias("y"),
         c["step"].cast("double").alias("level_change"), c["ramp"].cast("double").alias("slope_change"),
-        *[e.cast("double") for e in extra],
+        *[c[f].cast("double").alias(f) for f in design.fourier_terms],
     )
+    if events is None:
+        return designed.withColumn("events", F.array().cast("array<string>"))
+    fired = event_terms(events).groupBy("period").agg(F.sort_array(F.collect_set("term")).alias("events"))
+    return designed.join(fired, "period", "left")
 
 
-def _matrix(pdf: pd.DataFrame, design: Design) -> tuple[list[str], np.ndarray]:
-    terms = ["intercept", "trend", "level_change", "slope_change"]
+def _matrix(pdf: pd.DataFrame, design: Design) -> tuple[list[str], list[str], np.ndarray]:
+    """Names, kinds (base, event, cycle) and values of the terms. Event terms that are never 1 in
+    the series are left out; one that is called like another term is marked as an event."""
+    terms = list(BASE_TERMS)
     cols = [np.ones(len(pdf)), pdf["period"].to_numpy(float) - design.t0,
             pdf["level_change"].to_numpy(float), pdf["slope_change"].to_numpy(float)]
-    for e in design.event_terms:
-        v = pdf[e].to_numpy(float)
-        if np.any(v != 0):  # terms that never fire in this series are left out
-            terms.append(e)
-            cols.append(v)
+    fired = [set() if e is None else set(e) for e in pdf["events"]]
+    names = sorted(set().union(*fired))
+    reserved = {*BASE_TERMS, *design.fourier_terms}
+    for name in names:
+        terms.append(f"{name} (event)" if name in reserved else name)
+        cols.append(np.array([float(name in f) for f in fired]))
     for f in design.fourier_terms:
         terms.append(f)
         cols.append(pdf[f].to_numpy(float))
-    return terms, np.column_stack(cols)
+    kinds = ["base"] * len(BASE_TERMS) + ["event"] * len(names) + ["cycle"] * len(design.fourier_terms)
+    return terms, kinds, np.column_stack(cols)
 
 
 @dataclass
 class SeriesFit:
     terms: list[str]
+    kinds: list[str]
     X: np.ndarray
     y: np.ndarray
     status: str
@@ -167,18 +153,18 @@ class SeriesFit:
 def solve_series(pdf: pd.DataFrame, design: Design) -> SeriesFit:
     """Least squares for one series, with a status instead of an error for bad series."""
     pdf = pdf.sort_values("period")
-    terms, X = _matrix(pdf, design)
+    terms, kinds, X = _matrix(pdf, design)
     y = pdf["y"].to_numpy(float)
     n, p = X.shape
     if n <= p:
-        return SeriesFit(terms, X, y, "too_short")
+        return SeriesFit(terms, kinds, X, y, "too_short")
     if np.linalg.matrix_rank(X) < p:
-        return SeriesFit(terms, X, y, "rank_deficient")
+        return SeriesFit(terms, kinds, X, y, "rank_deficient")
     coef, *_ = np.linalg.lstsq(X, y, rcond=None)
     resid = y - X @ coef
     s2 = float(resid @ resid) / (n - p)
     xtx_inv = np.linalg.inv(X.T @ X)
-    return SeriesFit(terms, X, y, "ok", coef, xtx_inv, s2)
+    return SeriesFit(terms, kinds, X, y, "ok", coef, xtx_inv, s2)
 
 
 COEF_SCHEMA = ("series {key}, term string, coef double, std_err double, lower double, "
@@ -205,9 +191,6 @@ def _coef_rows(design: Design, z: float):
 
 
 def _fitted_rows(design: Design, z: float):
-    fourier = set(design.fourier_terms)
-    events = set(design.event_terms)
-
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         key = pdf["series"].iloc[0]
         fit = solve_series(pdf, design)
@@ -222,8 +205,8 @@ def _fitted_rows(design: Design, z: float):
         part = {name: X[:, j] * b[j] for j, name in enumerate(fit.terms)}
         zero = np.zeros(fit.n)
         trend = part["intercept"] + part["trend"]
-        cycle = sum((part[t] for t in fit.terms if t in fourier), zero)
-        ev = sum((part[t] for t in fit.terms if t in events), zero)
+        cycle = sum((part[t] for t, kind in zip(fit.terms, fit.kinds) if kind == "cycle"), zero)
+        ev = sum((part[t] for t, kind in zip(fit.terms, fit.kinds) if kind == "event"), zero)
         inter = part["level_change"] + part["slope_change"]
         periods = pdf.sort_values("period")["period"].to_numpy()
         return pd.DataFrame({
@@ -272,6 +255,29 @@ def effects_wide(coefs: DataFrame) -> DataFrame:
     )
 
 
+PLACEBO_SCHEMA = ("series {key}, t0 int, n int, status string, level_change double, "
+                  "slope_change double, rss double")
+
+
+def _placebo_rows(design: Design):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        key, rows = pdf["series"].iloc[0], []
+        for t0 in sorted(pdf["period"].unique().tolist()):
+            after = pdf["period"] - t0
+            fit = solve_series(pdf.assign(level_change=(after >= 0).astype(float), slope_change=after.clip(lower=0).astype(float)), design)
+            found = (None, None, None)
+            if fit.status == "ok":
+                found = (*(float(fit.coef[fit.terms.index(e)]) for e in ("level_change", "slope_change")), fit.s2 * fit.dof)
+            rows.append((key, t0, fit.n, fit.status, *found))
+        return pd.DataFrame(rows, columns=["series", "t0", "n", "status", "level_change", "slope_change", "rss"])
+    return fn
+
+
+def fit_placebos(designed: DataFrame, design: Design) -> DataFrame:
+    """The fit of every series with each of its periods in turn as the intervention time."""
+    return designed.groupBy("series").applyInPandas(_placebo_rows(design), PLACEBO_SCHEMA.format(key=_key_type(designed)))
+
+
 BAYES_SCHEMA = ("series {key}, effect string, mean double, lower double, upper double, "
                 "samples int, n int, status string")
 

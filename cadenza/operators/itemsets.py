@@ -17,8 +17,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.relational import checked_broadcast, top_n, top_n_per_group
-from cadenza.session import work_root
+from cadenza.operators.relational import top_n, top_n_per_group
+from cadenza.sources.versions import stored
 
 
 def weighted_baskets(baskets: DataFrame, items: str = "items", by: Sequence[str] = ()) -> DataFrame:
@@ -41,11 +41,10 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
 
     Columns: by..., items (sorted), size, freq. Empty baskets count in N.
     """
-    work_root(baskets.sparkSession)
     by = list(by)
-    weighted = weighted_baskets(baskets, items, by).checkpoint(eager=True)
+    weighted = stored(weighted_baskets(baskets, items, by), "baskets")
     if by:
-        limits = checked_broadcast(_thresholds(weighted, by, min_support).select(*by, "min_count"))
+        limits = stored(_thresholds(weighted, by, min_support).select(*by, "min_count"), "limits")
 
         def keep(counts: DataFrame) -> DataFrame:
             return (counts.join(limits, by, "inner")
@@ -57,31 +56,29 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
         def keep(counts: DataFrame) -> DataFrame:
             return counts.where(F.col("freq") >= F.lit(min_count))
 
-    singles = keep(weighted.select(*by, F.explode("basket").alias("item"), "w")
-                   .groupBy(*by, "item").agg(F.sum("w").alias("freq")))
-    singles = singles.checkpoint(eager=True)
+    singles = stored(keep(weighted.select(*by, F.explode("basket").alias("item"), "w")
+                          .groupBy(*by, "item").agg(F.sum("w").alias("freq"))), "itemsets")
     levels = [singles.select(*by, F.array("item").alias("items"), F.lit(1).alias("size"), "freq")]
     # Each basket restricted to its frequent items; extensions only ever use these.
     exploded = weighted.select(*by, "basket", "w", F.explode("basket").alias("item"))
-    restricted = (exploded.join(checked_broadcast(singles.select(*by, "item")), by + ["item"], "left_semi")
+    restricted = (exploded.join(singles.select(*by, "item"), by + ["item"], "left_semi")
                   .groupBy(*by, "basket", "w").agg(F.array_sort(F.collect_list("item")).alias("frequent")))
-    contained = restricted.select(*by, "frequent", "w", F.explode("frequent").alias("_i")).select(
-        *by, "frequent", "w", F.array("_i").alias("set")).checkpoint(eager=True)
+    contained = stored(restricted.select(*by, "frequent", "w", F.explode("frequent").alias("_i")).select(
+        *by, "frequent", "w", F.array("_i").alias("set")), "contained")
     size = 1
     while max_size is None or size < max_size:
         size += 1
         last = F.element_at("set", -1)
-        cand = contained.select(
+        # Extensions are counted as they are made; only those of frequent sets are written.
+        extended = contained.select(
             *by, "frequent", "w", "set",
             F.explode(F.filter("frequent", lambda x: x > last)).alias("_next"),
-        ).select(*by, "frequent", "w", F.concat("set", F.array("_next")).alias("set")).checkpoint(eager=True)
-        counts = cand.groupBy(*by, "set").agg(F.sum("w").alias("freq"))
-        found = keep(counts).checkpoint(eager=True)
-        if found.limit(1).count() == 0:
+        ).select(*by, "frequent", "w", F.concat("set", F.array("_next")).alias("set"))
+        found = stored(keep(extended.groupBy(*by, "set").agg(F.sum("w").alias("freq"))), "itemsets")
+        if found.isEmpty():
             break
         levels.append(found.select(*by, F.col("set").alias("items"), F.lit(size).alias("size"), "freq"))
-        contained = cand.join(checked_broadcast(found.select(*by, "set")), by + ["set"], "left_semi") \
-            .checkpoint(eager=True)
+        contained = stored(extended.join(found.select(*by, "set"), by + ["set"], "left_semi"), "contained")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -140,16 +137,11 @@ def rule_nodes(edges: DataFrame) -> DataFrame:
 def pair_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
     """Baskets containing each unordered pair of distinct items (item_a < item_b).
 
-    Pairs are formed within one basket (a row-local array expression); counts are summed
-    with map-side combining.
+    Each item meets those after it in the sorted basket; counts are summed with map-side
+    combining.
     """
-    arr = F.array_sort(F.array_distinct(F.col(items)))
-    n = F.size(arr)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
-        lambda i: F.transform(F.slice(arr, i + 2, F.greatest(n - i - 1, F.lit(1))),
-                              lambda b: F.struct(arr[i].alias("item_a"), b.alias("item_b")))))
-    return (baskets.where(F.size(F.col(items)) >= 2)
-            .select(F.inline(pairs))
-            .where(F.col("item_a") < F.col("item_b"))
+    ordered = baskets.where(F.size(F.col(items)) >= 2).select(F.array_sort(F.array_distinct(F.col(items))).alias("items"))
+    first = ordered.select("items", F.posexplode("items").alias("place", "item_a"))
+    pairs = first.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+    return (pairs.where(F.col("item_a") < F.col("item_b"))
             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("bigint").alias("baskets")))

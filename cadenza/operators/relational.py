@@ -1,4 +1,4 @@
-"""Joins, ranks and top-N helpers."""
+"""Ranks, top-N helpers and connected groups."""
 
 from __future__ import annotations
 
@@ -7,23 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.session import work_root
-
-# Largest row count a derived table may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` only when it holds at most ``max_rows`` rows.
-
-    The table is checkpointed first, so the size check does not recompute it and the join
-    reads it from shared storage. Larger tables are returned unhinted for a shuffle join.
-    """
-    work_root(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
-
+from cadenza.sources.versions import stored
 
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -41,3 +25,21 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     head = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return head.withColumn(rank_col, F.row_number().over(w))
+
+
+def connected_groups(edges: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
+    """Rows (item, group): the smallest item that a chain of edges reaches, whatever their direction.
+
+    Each pass hands every item the smallest group among its neighbours, until none changes.
+    """
+    links = stored(edges.select(F.col(source).alias("item"), F.col(target).alias("near")).unionByName(
+        edges.select(F.col(target).alias("item"), F.col(source).alias("near"))).distinct(), "links")
+    groups = stored(links.groupBy("item").agg(F.least(F.min("near"), F.col("item")).alias("group")), "groups")
+    while True:
+        least = (links.join(groups.withColumnsRenamed({"item": "near", "group": "other"}), "near")
+                 .groupBy("item").agg(F.min("other").alias("other")))
+        moved = stored(groups.join(least, "item").select(
+            "item", F.least("group", "other").alias("group"), (F.col("other") < F.col("group")).alias("changed")), "groups")
+        groups = moved.drop("changed")
+        if moved.where("changed").isEmpty():
+            return groups

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import clean as C
-from cadenza.session import new_run_dir
+from cadenza.session import output_dir
 from cadenza.sources.tables import read_tracks
+from cadenza.sources.versions import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +22,11 @@ class CleanResult:
     rejects: DataFrame
     raw_rows: int
     clean_rows: int
-    path: str
 
 
 def run_clean(spark: SparkSession, data_dir: str, out_dir: str) -> CleanResult:
-    """Raw tracks to the clean table and its rejects, both written as Parquet.
+    """Raw tracks to the clean table and its rejects, both written as Parquet in place
+    of earlier ones.
 
     One scan writes the clean rows and counts raw and clean rows on the way (observed
     metrics, no extra job); a second narrow scan writes the rejects with their reason.
@@ -34,28 +35,21 @@ def run_clean(spark: SparkSession, data_dir: str, out_dir: str) -> CleanResult:
     before, after = Observation("raw_rows"), Observation("clean_rows")
     counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
     clean = C.clean_tracks(counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    clean_path = f"{out_dir}/clean_tracks"
-    clean.write.mode("overwrite").parquet(clean_path)
+    stored_clean = replace_table(clean, f"{out_dir}/clean_tracks")
     raw_rows, clean_rows = int(before.get["rows"]), int(after.get["rows"])
     log.info("clean_tracks: %d raw rows, %d clean rows", raw_rows, clean_rows)
-    rejects_path = f"{out_dir}/track_rejects"
-    C.track_rejects(raw).write.mode("overwrite").parquet(rejects_path)
-    schema = C.clean_tracks(raw).schema
-    return CleanResult(
-        spark.read.schema(schema).parquet(clean_path),
-        spark.read.parquet(rejects_path),
-        raw_rows, clean_rows, clean_path,
-    )
+    rejects = replace_table(C.track_rejects(raw), f"{out_dir}/track_rejects")
+    return CleanResult(stored_clean, rejects, raw_rows, clean_rows)
 
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table of complete, in-range tracks without spoken-word rows (written, read back)."""
-    return run_clean(spark, data_dir, new_run_dir(spark, "clean_tracks")).clean
+    return run_clean(spark, data_dir, output_dir(spark, "clean_tracks", data_dir)).clean
 
 
 def track_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that cleaning drops, with the first rule each fails (written beside the clean table)."""
-    return run_clean(spark, data_dir, new_run_dir(spark, "clean_tracks")).rejects
+    return run_clean(spark, data_dir, output_dir(spark, "clean_tracks", data_dir)).rejects
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +82,9 @@ def spoken_word_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_tracks_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table with one folder per year; rows per written year partition."""
-    out = f"{new_run_dir(spark, 'clean_tracks_by_year')}/clean_tracks"
     clean = C.clean_tracks(read_tracks(spark, data_dir))
     # Rows meet by year, so each task writes few year folders; a large year is split among tasks.
-    clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out)
-    stored = spark.read.parquet(out)
+    stored = replace_table(clean.hint("rebalance", "year"), f"{output_dir(spark, 'clean_tracks_by_year', data_dir)}/clean_tracks", ["year"])
     return stored.groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 

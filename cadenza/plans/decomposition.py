@@ -14,9 +14,12 @@ from cadenza.plans import cleaning
 from cadenza.operators import decompose as D
 from cadenza.operators.relational import top_n
 from cadenza.operators.sampling import sample_about_n, sample_fraction
-from cadenza.operators.features import assemble_features
+from cadenza.operators.features import assemble_features, feature_moments, features_expr
+from cadenza.functions.vectors import dot_literal
 from cadenza.plans.models import TrackModel, scale_expr_from_columns, track_model
+from cadenza.session import output_dir
 from cadenza.sources.tables import read_tracks
+from cadenza.sources.versions import current_table, replace_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -109,15 +112,17 @@ class SVDReport:
 
 
 def run_svd_report(spark: SparkSession, data_dir: str) -> SVDReport:
-    """Truncated SVD of the scaled features: spectrum, loadings, a score sample, outliers."""
+    """Truncated SVD of the scaled features: outliers, spectrum, loadings and a
+    score sample, each stored in place of the earlier table."""
     model = track_model(spark, data_dir)
     svd = model.svd
     log.info("svd rank %d reaches %.4f of the energy", svd.k, svd.cumulative[svd.k - 1])
+    out = output_dir(spark, "svd_outlier_report", data_dir)
     return SVDReport(
-        svd_outliers(model),
-        D.svd_spectrum(spark, svd),
-        D.loadings(spark, config.FEATURE_COLUMNS, svd.vectors, svd.k),
-        svd_score_sample(model),
+        replace_table(svd_outliers(model), f"{out}/outliers"),
+        replace_table(D.svd_spectrum(spark, svd), f"{out}/spectrum"),
+        replace_table(D.loadings(spark, config.FEATURE_COLUMNS, svd.vectors, svd.k), f"{out}/loadings"),
+        replace_table(svd_score_sample(model), f"{out}/score_sample"),
     )
 
 
@@ -125,6 +130,34 @@ def svd_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_svd_report(spark, data_dir).outliers
 
 
+def early_model_fit_by_year(spark: SparkSession, data_dir: str, before: int = 2000,
+                            threshold: float = config.VARIANCE_THRESHOLD) -> DataFrame:
+    """How much of each year's variation a model of the tracks before ``before`` leaves unexplained.
+
+    Means, deviations and principal components of the early tracks are stored, and all tracks are
+    scored with the stored model: ``unexplained`` is the share of the squared standardised
+    features outside the first components that reach the threshold. A year that rises above the
+    early ones has sounds that the early tracks did not."""
+    clean = stored(C.clean_tracks(read_tracks(spark, data_dir)).select("year", *config.FEATURE_COLUMNS), "clean_tracks")
+    early = clean.where(F.col("year") < before)
+    if early.limit(2).count() < 2:
+        return spark.createDataFrame([], "year int, n bigint, unexplained double")
+    moments = feature_moments(early.select(features_expr().alias("features")), "features", config.FEATURE_COLUMNS)
+    pca = D.fit_pca(moments, threshold)
+    out = f"{output_dir(spark, 'early_model', data_dir)}/model"
+    rows = [(i, name, float(moments.mean[i]), float(moments.sd[i]), pca.k, [float(w) for w in pca.vectors[i]])
+            for i, name in enumerate(config.FEATURE_COLUMNS)]
+    replace_table(spark.createDataFrame(rows, "place int, feature string, mean double, deviation double, k int, weights array<double>"), out)
+    model = current_table(spark, out).orderBy("place").collect()  # one row per feature
+    z = F.array(*[(F.col(r["feature"]) - r["mean"]) / r["deviation"] if r["deviation"] > 0 else F.lit(0.0) for r in model])
+    scored = clean.select("year", z.alias("z"))
+    squares = lambda terms: sum((t * t for t in terms), F.lit(0.0))
+    rest = squares(dot_literal("z", [r["weights"][j] for r in model]) for j in range(model[0]["k"], len(model)))
+    whole = squares(F.col("z")[i] for i in range(len(model)))
+    return scored.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum(rest).alias("u"), F.sum(whole).alias("t")).select(
+        "year", "n", F.when(F.col("t") > 0, F.col("u") / F.col("t")).alias("unexplained"))
+
+
 # Reference SQL (DuckDB) for the jobs that plain SQL can state.
 
 _FEATURES = ["energy", "loudness", "danceability", "valence", "tempo", "time_signature",

@@ -14,8 +14,9 @@ from cadenza.operators import drift as T
 from cadenza.operators import intervention as I
 from cadenza.operators.relational import top_n
 from cadenza.plans.models import TrackModel, track_model
-from cadenza.session import work_root
+from cadenza.session import output_dir
 from cadenza.sources.tables import read_period_events
+from cadenza.sources.versions import replace_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def centroid_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distances_of(scores: DataFrame, k: int, window: int = config.CENTROID_WINDOW) -> DataFrame:
     """Rows whose year has a recent centroid, with their distance from it."""
-    cents = recent_of(scores, k, window)
+    cents = stored(recent_of(scores, k, window), "centroids")
     return T.attach_distance(scores, cents, "scores", "year", k=k)
 
 
@@ -98,35 +99,30 @@ def band_series(counts: DataFrame, max_bin: int = config.ITS_MAX_BIN) -> DataFra
         F.col("bin_index").alias("series"), "year", F.col("track_count").cast("double").alias("y"))
 
 
-def band_design(spark: SparkSession, data_dir: str) -> I.Design:
-    return I.Design(events=I.event_terms(read_period_events(spark, data_dir)))
-
-
-def _band_counts(spark: SparkSession, data_dir: str, model: TrackModel | None = None) -> DataFrame:
-    m = model or track_model(spark, data_dir)
-    work_root(spark)
+def _band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = track_model(spark, data_dir)
     # Period-sized; stored so the several fits below do not recompute the whole chain.
-    return T.bin_counts(bins_of(distances_of(_scores(m), m.pca.k))).checkpoint(eager=True)
+    return stored(T.bin_counts(bins_of(distances_of(_scores(m), m.pca.k))), "band_counts")
 
 
 def its_design(spark: SparkSession, data_dir: str) -> DataFrame:
     s = band_series(_band_counts(spark, data_dir))
-    return I.its_design(s, band_design(spark, data_dir))
+    return I.its_design(s, I.Design())
 
 
 def its_event_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     s = band_series(_band_counts(spark, data_dir))
-    return I.its_event_values(s, band_design(spark, data_dir))
+    return I.its_event_values(s, read_period_events(spark, data_dir))
 
 
 def its_fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     s = band_series(_band_counts(spark, data_dir))
-    return I.its_fourier(s, band_design(spark, data_dir))
+    return I.its_fourier(s, I.Design())
 
 
 def _designed(spark: SparkSession, data_dir: str, counts: DataFrame) -> tuple[DataFrame, I.Design]:
-    design = band_design(spark, data_dir)
-    return I.full_design(band_series(counts), design), design
+    design = I.Design()
+    return I.full_design(band_series(counts), design, read_period_events(spark, data_dir)), design
 
 
 def its_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,14 +172,14 @@ class DriftResult:
     components: DataFrame
 
 
-def run_drift(spark: SparkSession, data_dir: str, scores: DataFrame, k: int) -> DriftResult:
-    """Recent centroids, distances, band counts and the band fits from a scored table."""
-    work_root(spark)
-    cents = recent_of(scores, k).checkpoint(eager=True)
-    dist = T.attach_distance(scores, cents, "scores", "year", k=k)
-    counts = T.bin_counts(bins_of(dist)).checkpoint(eager=True)
-    design = band_design(spark, data_dir)
-    designed = I.full_design(band_series(counts), design)
+def run_drift(spark: SparkSession, data_dir: str, scores: DataFrame, k: int, out_dir: str) -> DriftResult:
+    """Recent centroids, distances, band counts and the band fits from a scored table, each
+    stored under ``out_dir`` in place of the earlier table."""
+    store = lambda df, name: replace_table(df, f"{out_dir}/{name}")
+    cents = store(recent_of(scores, k), "centroids")
+    dist = store(T.attach_distance(scores, cents, "scores", "year", k=k).select("id", "year", "distance"), "distances")
+    counts = store(T.bin_counts(bins_of(dist)), "counts")
+    designed, design = _designed(spark, data_dir, counts)
     coefs = I.fit_coefficients(designed, design)
     wide = I.effects_wide(coefs)
     eff = wide.select(
@@ -191,9 +187,9 @@ def run_drift(spark: SparkSession, data_dir: str, scores: DataFrame, k: int) ->
         "n", "status", "level_change", "level_lower", "level_upper",
         "slope_change", "slope_lower", "slope_upper",
     )
-    fitted = I.fit_values(designed, design).withColumnRenamed("period", "year")
+    fitted = store(I.fit_values(designed, design).withColumnRenamed("period", "year"), "fitted")
     return DriftResult(
-        eff, cents, T.trajectory(cents), T.movement(cents), dist.select("id", "year", "distance"),
+        store(eff, "effects"), cents, store(T.trajectory(cents), "trajectory"), store(T.movement(cents), "movement"), dist,
         counts, fitted.select("series", "year", "y", "fitted", "lower", "upper"),
         fitted.select("series", "year", "trend", "cycle", "events", "intervention"),
     )
@@ -201,4 +197,15 @@ def run_drift(spark: SparkSession, data_dir: str, scores: DataFrame, k: int) ->
 
 def drift_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     m = track_model(spark, data_dir)
-    return run_drift(spark, data_dir, _scores(m), m.pca.k).effects
+    return run_drift(spark, data_dir, _scores(m), m.pca.k, output_dir(spark, "drift_effects", data_dir)).effects
+
+
+def bin_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks per release year (rows) and band of distance from the recent typical track (columns)."""
+    return T.bin_pivot(_band_counts(spark, data_dir))
+
+
+def drift_placebo_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift model refitted with every year in place of 2000, to see whether 2000 stands out."""
+    designed, design = _designed(spark, data_dir, _band_counts(spark, data_dir))
+    return I.fit_placebos(designed, design).withColumnRenamed("series", "bin_index")

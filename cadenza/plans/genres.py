@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza import config
@@ -15,11 +15,13 @@ from cadenza.operators import intervention as I
 from cadenza.operators import itemsets as M
 from cadenza.operators.clean import clean_tracks
 from cadenza.operators.records import latest_per_key
+from cadenza.operators.relational import connected_groups
 from cadenza.plans import cleaning
-from cadenza.plans.drift import band_design, distances_of
+from cadenza.plans.drift import distances_of
 from cadenza.plans.models import track_model
-from cadenza.session import new_run_dir
-from cadenza.sources.tables import read_genre_tracks, read_tracks
+from cadenza.session import output_dir
+from cadenza.sources.tables import read_genre_tracks, read_period_events, read_tracks
+from cadenza.sources.versions import replace_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +54,8 @@ class RulesResult:
 
 def mine_rules(baskets: DataFrame, min_support: float = config.ITEMSET_MIN_SUPPORT,
                min_confidence: float = config.RULE_MIN_CONFIDENCE) -> RulesResult:
-    sets = M.frequent_itemsets(baskets, min_support).checkpoint(eager=True)
-    rules = M.association_rules(sets, M.basket_count(baskets), min_confidence).checkpoint(eager=True)
+    sets = M.frequent_itemsets(baskets, min_support)
+    rules = stored(M.association_rules(sets, M.basket_count(baskets), min_confidence), "rules")
     edges = M.rule_edges(rules, min_confidence, 50)
     return RulesResult(rules, sets, M.top_itemsets(sets, (1, 2, 3), 20), edges, M.rule_nodes(edges))
 
@@ -78,17 +80,58 @@ def genre_rule_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rules_report(spark: SparkSession, data_dir: str, out_dir: str) -> RulesResult:
     """Mine sets and rules and write the sets, the top sets, the edges and the node degrees."""
     res = mine_rules(_baskets(spark, data_dir))
-    stored = {}
+    kept = {}
     for name, df in (("frequent_itemsets", res.itemsets), ("top_itemsets", res.top),
                      ("rule_edges", res.edges), ("rule_nodes", res.nodes), ("rules", res.rules)):
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        stored[name] = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
-    return RulesResult(stored["rules"], stored["frequent_itemsets"], stored["top_itemsets"],
-                       stored["rule_edges"], stored["rule_nodes"])
+        kept[name] = replace_table(df, f"{out_dir}/{name}")
+    return RulesResult(kept["rules"], kept["frequent_itemsets"], kept["top_itemsets"],
+                       kept["rule_edges"], kept["rule_nodes"])
 
 
 def genre_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_rules_report(spark, data_dir, new_run_dir(spark, "genre_rules_report")).rules
+    return run_rules_report(spark, data_dir, output_dir(spark, "genre_rules_report", data_dir)).rules
+
+
+def genre_rule_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected groups of genres in the rule graph, largest first, as the data of its layout."""
+    edges = stored(genre_rule_edges(spark, data_dir).select("source", "target"), "rule_edges")
+    groups = connected_groups(edges)
+    inside = edges.join(groups.withColumnRenamed("item", "source"), "source").groupBy("group").agg(F.count(F.lit(1)).alias("edges"))
+    place = F.row_number().over(Window.orderBy(F.col("size").desc(), "group"))  # one row per group
+    numbered = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).withColumn("component", place)
+    return groups.join(numbered, "group").join(inside, "group").select("item", "component", "size", "edges")
+
+
+def _artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_tracks(read_tracks(spark, data_dir)).withColumn("artist_list", F.array_sort(F.array_distinct(parse_list("id_artists"))))
+
+
+def catalogue_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean track with the genres of all its artists, sorted; an empty list if none is known.
+
+    Genres are gathered once per distinct artist list, not per track."""
+    tracks = stored(_artists(spark, data_dir).select("id", "name", "artists", "year", "id_artists", "artist_list"), "tracks")
+    tagged = (baskets_of(read_genre_tracks(spark, data_dir)).where(F.col("artist_id").isNotNull())
+              .select(F.col("artist_id").alias("artist"), F.explode("items").alias("genre")).distinct())
+    lists = tracks.select("id_artists", "artist_list").distinct().select("id_artists", F.explode("artist_list").alias("artist"))
+    genres = lists.join(tagged, "artist").groupBy("id_artists").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+    return tracks.join(genres, "id_artists", "left").select(
+        "id", "name", "artists", "year", F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
+
+
+def first_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song once, with its first release and how often it is listed.
+
+    Rows are one song if their titles agree but for case and white space, and their artists but
+    for order."""
+    title = F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
+    songs = _artists(spark, data_dir).select(
+        title.alias("title"), F.coalesce("artist_list", F.array("id_artists")).alias("artist_ids"), "id", "name", "release_date")
+    per_id = songs.groupBy("title", "artist_ids", "id").agg(  # so a song on very many rows is counted by many tasks
+        F.min(F.struct("release_date", "id", "name")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    return per_id.groupBy("title", "artist_ids").agg(
+        F.min("first").alias("first"), F.sum("rows").alias("listings"), F.count(F.lit(1)).alias("ids")).select(
+        "title", "artist_ids", "first.id", "first.name", "first.release_date", "listings", "ids")
 
 
 def genre_itemsets_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +186,8 @@ def genre_release_its(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("year").isNotNull())
               .groupBy("genre", "year").agg(F.count(F.lit(1)).cast("double").alias("y")))
     series = yearly.select(F.col("genre").alias("series"), "year", "y")
-    design = band_design(spark, data_dir)
-    coefs = I.fit_coefficients(I.full_design(series, design), design)
+    design = I.Design()
+    coefs = I.fit_coefficients(I.full_design(series, design, read_period_events(spark, data_dir)), design)
     return I.effects_wide(coefs).select(
         F.col("series").alias("genre"), F.col("n").cast("int"), "status", "level_change", "level_lower",
         "level_upper", "slope_change", "slope_lower", "slope_upper")

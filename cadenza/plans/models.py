@@ -17,6 +17,7 @@ from cadenza.operators.decompose import PCAFit, SVDFit, fit_pca, fit_svd, pca_sc
 from cadenza.functions.vectors import pinned
 from cadenza.operators.features import Moments, feature_moments, features_expr
 from cadenza.sources.tables import read_tracks
+from cadenza.sources.versions import stored
 
 
 @dataclass
@@ -57,6 +58,9 @@ def fit_track_model(clean: DataFrame, threshold: float = config.VARIANCE_THRESHO
 
 
 def track_model(spark: SparkSession, data_dir: str) -> TrackModel:
-    """Clean the raw tracks and fit the model on them."""
-    return fit_track_model(C.clean_tracks(read_tracks(spark, data_dir)))
+    """Clean the raw tracks and fit the model on them.
+
+    The typed rows are written once, so that later passes read only the columns they need instead
+    of parsing the raw text again."""
+    return fit_track_model(stored(C.clean_tracks(read_tracks(spark, data_dir)), "clean_tracks"))
 

@@ -19,8 +19,9 @@ from cadenza.operators.clean import clean_tracks
 from cadenza.plans import cleaning
 from cadenza.operators.decompose import pca_scores_expr
 from cadenza.plans.models import TrackModel, scale_expr_from_columns, track_model
-from cadenza.session import new_run_dir, work_root
+from cadenza.session import output_dir
 from cadenza.sources.tables import read_tracks
+from cadenza.sources.versions import replace_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,6 @@ def decade_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class SegmentResult:
     table: DataFrame
-    path: str
     k: int
     silhouettes: DataFrame
     sizes: DataFrame
@@ -81,7 +81,10 @@ def best_k(sweep) -> tuple[int, K.KMeansFit]:
 
 
 def run_segments(spark: SparkSession, model: TrackModel, out_dir: str) -> SegmentResult:
-    """Sweep k, keep the best fit (no refit), and store every clean track with its cluster."""
+    """Sweep k, keep the best fit (no refit), and store every clean track with its cluster.
+
+    Silhouettes, cluster sizes, top tracks and a score sample are stored beside it; all of them
+    replace earlier tables."""
     d = model.pca.k
     sweep = kmeans_sweep(model.scores(), d)
     k, fit = best_k(sweep)
@@ -90,13 +93,12 @@ def run_segments(spark: SparkSession, model: TrackModel, out_dir: str) -> Segmen
                                 scale_expr_from_columns(model.moments).alias("_z"))
     segmented = scaled.select(*SEGMENT_KEEP, "features", pinned(pca_scores_expr("_z", model.pca)).alias("scores"))
     segmented = segmented.withColumn("cluster", fit.assign("scores").cast("int"))
-    path = f"{out_dir}/segmented_tracks"
-    segmented.write.mode("overwrite").parquet(path)
-    stored = spark.read.schema(segmented.schema).parquet(path)
+    store = lambda df, name: replace_table(df, f"{out_dir}/{name}")
+    table = store(segmented, "segmented_tracks")
     sil = spark.createDataFrame([(kk, s) for kk, s, _ in sweep], "k int, silhouette double")
-    return SegmentResult(stored, path, k, sil, cluster_sizes_of(stored), top_per_cluster(stored),
-                         sample_fraction(stored, "id", 0.1, config.SAMPLE_SEED).select(
-                             "id", "cluster", "scores"))
+    sample = sample_fraction(table, "id", 0.1, config.SAMPLE_SEED).select("id", "cluster", "scores")
+    return SegmentResult(table, k, store(sil, "silhouettes"), store(cluster_sizes_of(table), "cluster_sizes"),
+                         store(top_per_cluster(table), "top_tracks"), store(sample, "score_sample"))
 
 
 def cluster_sizes_of(segmented: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def profiles_of(segmented: DataFrame) -> DataFrame:
 
 
 def segment_tracks_result(spark: SparkSession, data_dir: str) -> SegmentResult:
-    return run_segments(spark, track_model(spark, data_dir), new_run_dir(spark, "segment_tracks"))
+    return run_segments(spark, track_model(spark, data_dir), output_dir(spark, "segment_tracks", data_dir))
 
 
 def segment_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +149,9 @@ def pc_columns(scores: str = "scores"):
     return [F.try_element_at(scores, F.lit(i)).alias(f"pc{i}") for i in (1, 2, 3)]
 
 
-def score_ranges(sample: DataFrame) -> dict:
-    row = sample.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("pc1", "pc2", "pc3")
-                       for f in (F.min, F.max)]).first()
-    return row.asDict()
+def score_ranges(sample: DataFrame) -> DataFrame:
+    """One row with the smallest and largest of the first three scores."""
+    return sample.agg(*[f(c).alias(f"{name}_{c}") for c in ("pc1", "pc2", "pc3") for name, f in (("min", F.min), ("max", F.max))])
 
 
 def labelled_cluster_sample(segmented: DataFrame, fraction: float = 0.001, n: int = 5,
@@ -160,9 +161,7 @@ def labelled_cluster_sample(segmented: DataFrame, fraction: float = 0.001, n: in
     keep = B.top_values(sample, "cluster", n - 1)
     label = F.when(F.col("cluster").isin(*keep) if keep else F.lit(False),
                    F.col("cluster").cast("string")).otherwise(F.lit("Others"))
-    out = sample.select("id", "pc1", "pc2", "pc3", label.alias("category"))
-    log.info("sample score ranges: %s", score_ranges(out))
-    return out
+    return sample.select("id", "pc1", "pc2", "pc3", label.alias("category"))
 
 
 def pca_sample_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,16 +198,28 @@ def pca_sample_by_date_segment(spark: SparkSession, data_dir: str, fraction: flo
                                n: int = 5) -> DataFrame:
     """A hashed sample scored by the PCA of all clean rows, segmented by the sample's dates."""
     m = track_model(spark, data_dir)
-    work_root(spark)
     sample = sample_fraction(m.scores(("id", "release_date")), "id", fraction, config.SAMPLE_SEED)
-    sample = sample.select("id", "release_date", *pc_columns()).cache()
-    try:
-        out = B.date_segments(sample, "release_date", n)
-        log.info("sample score ranges: %s", score_ranges(out))
-        return out.checkpoint(eager=True)
-    finally:
-        sample.unpersist()
+    sample = stored(sample.select("id", "release_date", *pc_columns()), "sample")
+    replace_table(score_ranges(sample), f"{output_dir(spark, 'pca_sample_by_date_segment', data_dir)}/score_ranges")
+    return B.date_segments(sample, "release_date", n)
+
 
+def pca_sample_by_column(spark: SparkSession, data_dir: str, fraction: float = 0.1, n: int = 5) -> DataFrame:
+    """A hashed sample scored by the PCA of all clean rows, labelled by every column in turn.
+
+    Dates, numbers and texts get the buckets of their type, drawn from the sample. The ranges of
+    the scores are stored beside."""
+    m = track_model(spark, data_dir)
+    named = m.clean.columns
+    sample = stored(sample_fraction(m.scores(named), "id", fraction, config.SAMPLE_SEED).select(*named, *pc_columns()), "sample")
+    replace_table(score_ranges(sample), f"{output_dir(spark, 'pca_sample_by_column', data_dir)}/score_ranges")
+    labels = []
+    for c in named:
+        if c != "id":
+            bucket, label = B.typed_buckets(sample, c, n)
+            labels.append(F.struct(F.lit(c).alias("column_name"), bucket.alias("bucket"), label.alias("label")))
+    return sample.select("id", "pc1", "pc2", "pc3", F.inline(F.array(*labels))).select(
+        "column_name", "id", "pc1", "pc2", "pc3", "bucket", "label")
 
 
 # Reference SQL (DuckDB) for the rankings and buckets.

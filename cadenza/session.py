@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -42,7 +43,7 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cadenza-")
         spark.sparkContext.setCheckpointDir(root)
@@ -52,9 +53,11 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of a job."""
-    root = work_root(spark)
-    path = f"{root.rstrip('/')}/cadenza/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A folder name under the work root that no other run uses."""
+    return f"{work_root(spark).rstrip('/')}/cadenza/runs/{name}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of a job's stored tables: always the same for one job and one input folder."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark).rstrip('/')}/cadenza/tables/{name}/{source}"

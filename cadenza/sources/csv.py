@@ -25,7 +25,7 @@ _COMMON = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV text, replacing earlier output at ``path``."""
-    (df.write.mode("overwrite").options(**_COMMON)
+    (df.write.options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false")
      .csv(path))

@@ -17,6 +17,7 @@ from cadenza.operators.clean import clean_tracks
 from cadenza.operators.itemsets import pair_counts
 from cadenza.operators.records import latest_per_key
 from cadenza.sources import schemas
+from cadenza.sources.versions import RunningTable, current_table
 
 
 def _source(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -38,10 +39,9 @@ def start_clean_stream(spark: SparkSession, source_dir: str, out_dir: str, check
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir))
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _replace_each_batch(table_dir: str):
+    table = RunningTable(table_dir)
+    return lambda batch, batch_id: table.replace(batch)
 
 
 def start_yearly_means(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -55,12 +55,12 @@ def start_yearly_means(spark: SparkSession, source_dir: str, out_dir: str, check
     agg = clean.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(config.FEATURE_COLUMNS)])
-    return (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_dir))
+    return (agg.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(out_dir))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def yearly_means(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = spark.read.parquet(out_dir)
+    sums = current_table(spark, out_dir)
     d = len(config.FEATURE_COLUMNS)
     return sums.select("year", F.col("n").cast("bigint").alias("n"),
                        F.array(*[F.col(f"s{i}") / F.col("n") for i in range(d)]).alias("mean_features"))
@@ -72,7 +72,7 @@ def start_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, checkp
     records = _source(spark, source_dir, schemas.GENRE_TRACKS, files_per_batch)
     baskets = records.select(parse_list("genres").alias("items")).where(F.col("items").isNotNull())
     return (pair_counts(baskets).writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_each_batch(out_dir))
+            .foreachBatch(_replace_each_batch(out_dir))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -81,24 +81,28 @@ def start_latest_records(spark: SparkSession, source_dir: str, table_dir: str, c
                          order: str = "fetched_at") -> StreamingQuery:
     """Merge arriving genre records into a table of the latest record per key.
 
-    Each batch is reduced to its latest row per key and stored under its batch id; storing
-    the same batch again replaces it, so a replay after a restart is harmless. The table
-    is read with ``latest_records``, which keeps the newest row per key over all batches,
-    so a late row never replaces a newer one.
+    The stored table has one row per key. A batch is reduced to its latest row per key, merged with
+    the stored rows, and the result replaces the table. A late row never replaces a newer one, and
+    merging a batch again changes nothing, so a replay after a restart is harmless. Read the table
+    with ``latest_records``.
     """
     records = _source(spark, source_dir, schemas.GENRE_TRACKS, files_per_batch)
+    table = RunningTable(table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest_per_key(batch, key, order).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        earlier = current_table(batch.sparkSession, table_dir)
+        table.replace(latest_per_key(batch if earlier is None else earlier.unionByName(batch), key, order))
 
     return (records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def latest_records(spark: SparkSession, table_dir: str, key: str = "track_id",
-                   order: str = "fetched_at") -> DataFrame:
-    stored = spark.read.parquet(table_dir).select(*schemas.GENRE_TRACKS.fieldNames())
-    return latest_per_key(stored, key, order)
+def latest_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    return current_table(spark, table_dir)
+
+
+def running_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return current_table(spark, out_dir)
 
 
 def run(query: StreamingQuery) -> None:

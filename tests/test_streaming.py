@@ -44,7 +44,7 @@ def test_pair_counts_and_latest_records_stream(spark, odd, tmp_path):
     jobs.run(jobs.start_pair_counts(spark, f"{inbox}/*", out, ck, 1))
     jobs.run(jobs.start_latest_records(spark, f"{inbox}/*", tab, ck2, 1))
     expect = pair_counts(baskets_of(records))
-    got = spark.read.parquet(out)
+    got = jobs.running_pair_counts(spark, out)
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
     from cadenza.operators.records import latest_per_key
     latest = jobs.latest_records(spark, tab)
