@@ -18,13 +18,15 @@ FORMS = {
     "hex": ("[0-9a-f]{24,}", 0, 24, ()),
 }
 WINDOW = 20
+#: Longer candidates are measured in overlapping parts, since finding a place in a string takes time in its length.
+PART = 256
 CANDIDATE = "[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 #: Character classes, narrowest first, with the entropy in bits a character from which a window is
 #: taken for random. Twenty different characters have 4.3. Numbers and plain words never count.
 CLASSES = (("[0-9]+", None), ("[0-9a-fA-F]+", 3.0), ("[A-Za-z_/=-]+", None), ("[A-Za-z0-9_-]+", 3.6), (".+", 3.8))
 #: Strings that look random but are no secrets: UUIDs, paths, dates, words joined by signs.
 ALLOWED = (r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", r".*/.*/.*/.*", r"[0-9]{4}-[0-9]{2}-.*",
-           r"[A-Za-z]+([_/=-][A-Za-z]+|[_/=-][0-9]+)+")
+           r"[A-Za-z]++(?:[_/=-](?:[A-Za-z]++|[0-9]++))++")
 
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
@@ -44,6 +46,11 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     With counts c the entropy is log2(window) - sum(c * log2(c)) / window. Moving on by one
     changes two counts, so only their two terms of the sum are replaced.
     """
+    parts = F.regexp_extract_all(value, F.lit(f"(?=(.{{{window},{PART + window - 1}}})).{{1,{PART}}}"), F.lit(1))
+    return F.array_max(F.transform(parts, lambda part: _part_entropy(part, window)))
+
+
+def _part_entropy(value: Column, window: int) -> Column:
     term = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
     count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
     head = F.substring(value, 1, window)
