@@ -20,6 +20,8 @@ from cadenza.llm import words
 from cadenza.llm.tables import documents, fold
 
 BUCKET_BITS = 12
+#: Profiles of so many texts are held at a time.
+PROFILE_ROWS = 1024
 #: At most so many labelled documents of each language are learned from, chosen by a hash.
 LEARNED_PER_LANGUAGE = 250
 RIDGE = 0.02
@@ -35,11 +37,12 @@ def trigram_profiles(column: pa.Array) -> Iterator[np.ndarray]:
     for lo, hi, data, offsets in words.chunks(column):
         b = _FOLDED[data]
         codes = ((b[:-2] << np.uint32(16) | b[1:-1] << np.uint32(8) | b[2:]) * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS) if len(b) > 2 else b[:0]
-        counts = np.zeros((hi - lo, 1 << BUCKET_BITS), np.float32)
-        for i in range(hi - lo):
-            own = codes[offsets[i]:max(offsets[i], offsets[i + 1] - 2)]
-            counts[i] = np.bincount(own, minlength=1 << BUCKET_BITS)
-        yield np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+        for first in range(0, hi - lo, PROFILE_ROWS):
+            counts = np.zeros((min(PROFILE_ROWS, hi - lo - first), 1 << BUCKET_BITS), np.float32)
+            for i in range(len(counts)):
+                start, end = offsets[first + i:first + i + 2]
+                counts[i] = np.bincount(codes[start:max(start, end - 2)], minlength=1 << BUCKET_BITS)
+            yield np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
 def codewords(n: int) -> np.ndarray:
