@@ -24,7 +24,8 @@ TABLES, DIRECTIONS, PROBES = 8, 4, 16
 WIDTH = 1.5
 #: The deviation is measured on at most so many vectors; all vectors are indexed.
 FITTED_ROWS = 2000
-BLOCK_ROWS = 20_000
+#: Most vectors and queries, about, that one group compares.
+BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -109,8 +110,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     Only vectors of equal length are compared, and never two of the same vec_id. A query with
     fewer than ``k`` results in the buckets that it visits is compared with all vectors.
 
-    Equal vectors are indexed once, with their k + 1 smallest ids, and large buckets are split
-    into blocks.
+    Equal vectors are indexed once, with their k + 1 smallest ids. Large buckets are split into
+    blocks of vectors and of queries, each of which meets each of the other side.
     """
     usable = ("vec_id IS NOT NULL AND size(embedding) > 0 AND exists(embedding, x -> x != 0) "
               "AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
@@ -123,10 +124,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     spreads = {size: max(float(np.sqrt(np.stack(part).var(axis=0).sum())), 1e-9) for size, part in sample["vector"].groupby(sample["vector"].map(len))}
 
     def compare(asked: DataFrame, unique: DataFrame) -> DataFrame:
-        blocks = unique.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-        split = unique.join(blocks, "bucket").selectExpr("bucket AS cell", "pmod(xxhash64(vector), blocks) AS part", "vector", "ids")
-        spread = asked.join(blocks, "bucket").selectExpr("bucket AS cell", "explode(sequence(0, blocks - 1)) AS part", "vector", "query_id")
-        return spread.groupBy("cell", "part").cogroup(split.groupBy("cell", "part")).applyInPandas(_rank(k), FOUND)
+        count = lambda df, size, name: df.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias(name))
+        blocks = store(count(unique, BLOCK_ROWS, "n_down").join(count(asked, BLOCK_QUERIES, "n_across"), "bucket"), "blocks")
+        split = unique.join(blocks, "bucket").selectExpr("bucket", "pmod(xxhash64(vector), n_down) AS down", "explode(sequence(0L, n_across - 1)) AS across", "vector", "ids")
+        spread = asked.join(blocks, "bucket").selectExpr("bucket", "explode(sequence(0L, n_down - 1)) AS down", "pmod(xxhash64(query_id), n_across) AS across", "vector", "query_id")
+        cell = ["bucket", "down", "across"]
+        return spread.groupBy(*cell).cogroup(split.groupBy(*cell)).applyInPandas(_rank(k), FOUND)
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     best = lambda df: df.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", place).where(F.col("rank") <= k)
