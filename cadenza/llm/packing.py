@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,17 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 500_000
+#: How byte-level vocabularies write a blank.
+BLANK = "\u0120"
 
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers.
 
     The vocabulary never merges across a blank between two other characters, so the ids of what
-    stands between blanks are looked up among those seen before. Texts with a special token, or
-    with a blank next to white space on its right, are encoded whole.
+    stands between blanks are looked up among those seen before. New words are encoded together
+    and cut apart where a token starts with a blank. Texts with a special token, or with a blank
+    next to white space on its right, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -39,10 +43,22 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.starts[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def learn(self, new: list[str]) -> bool:
+        """Adds the ids of words; false if the vocabulary does not keep them apart."""
+        ids = self.whole(" " + " ".join(new))
+        places = (4 * np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")])).tolist()
+        if len(places) != len(new):
+            return False
+        self.known.update(zip(new, (ids[i:j] for i, j in zip(places, [*places[1:], len(ids)]))))
+        return True
+
     def __call__(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         known = self.known
@@ -55,14 +71,21 @@ class Encoder:
             if len(known) > KEPT_WORDS:
                 known.clear()
                 new = set(rest)
-            known.update((w, self.whole(" " + w)) for w in new)
+            if not self.learn(list(new)):
+                return self.whole(text)
             ids = [known[w] for w in rest]
         return self.whole(first) + b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(tokenizer_json)
+
+
 def _cut(tokenizer, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(tokenizer.value), np.array([END_ID], "<u4").tobytes()
+        encode, end = _encoder(tokenizer.value), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column(1)):
