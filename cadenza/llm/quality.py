@@ -122,7 +122,8 @@ def fit_groups(scored: DataFrame) -> DataFrame:
     model = store(_whitened(start, 1.0), "groups")
     for _ in range(STEPS):
         near = rows.join(model, "group").withColumn("d", _distance(x, F.col("model")))
-        core = near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("most"))
+        # stored, so that its size is known and no row moves to its group's task for the join
+        core = store(near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("most")), "cores")
         moments = near.join(core, "group").where("d <= most").groupBy("group").agg(
             *[F.avg(x[j]).alias(f"m{j}") for j in range(p)],
             *[F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(p) for j in range(i + 1)])
