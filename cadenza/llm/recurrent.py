@@ -26,8 +26,6 @@ CLASSES, CLASS_SIZE = 32, 32
 FREQUENT = 1 << 15
 LANES, WINDOW = 128, 16
 PASSES, RATE = 2, 0.05
-#: The recurrent weights learn from one in so many training documents, whatever the corpus size.
-LEARNED_FROM = 16
 END = np.uint64(0)
 OTHER = 1
 
@@ -264,7 +262,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         top.iloc[-1] = ended.iloc[0]
     vocabulary = Vocabulary(top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), totals["total"] or 0, totals["distinct"])
     model, context = GatedModel(vocabulary.frequency), docs.sparkSession.sparkContext
-    lessons = store(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(LEARNED_FROM)) == 0).select(text), "lessons")
+    lessons = training.select(text)
     for _ in range(PASSES):
         shared = context.broadcast(pickle.dumps((vocabulary, model)))
         mean = (lessons.mapInArrow(_learn(shared), "place long, value double, n long").groupBy("place")
