@@ -22,11 +22,16 @@ WINDOW = 20
 PART = 256
 CANDIDATE = "[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 #: Character classes, narrowest first, with the entropy in bits a character from which a window is
-#: taken for random. Twenty different characters have 4.3. Numbers and plain words never count.
-CLASSES = (("[0-9]+", None), ("[0-9a-fA-F]+", 3.0), ("[A-Za-z_/=-]+", None), ("[A-Za-z0-9_-]+", 3.6), (".+", 3.8))
-#: Strings that look random but are no secrets: UUIDs, paths, dates, words joined by signs.
-ALLOWED = (r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", r".*/.*/.*/.*", r"[0-9]{4}-[0-9]{2}-.*",
-           r"[A-Za-z]++(?:[_/=-](?:[A-Za-z]++|[0-9]++))++")
+#: taken for random. Twenty different characters have 4.3. Numbers alone never count.
+CLASSES = (("[0-9]+", None), ("[0-9a-fA-F]+", 3.0), ("[A-Za-z_/=-]+", 3.8), ("[A-Za-z0-9_-]+", 3.6), (".+", 3.8))
+UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+#: Strings that look random but are no secrets.
+ALLOWED = (UUID,)
+#: Paths, dates, and words joined by signs: only what is left without their plain parts is measured.
+JOINED = (r"[^/]*+/[^/]*+/[^/]*+/.*", r"[0-9]{4}-[0-9]{2}-.*", r"[A-Za-z]++(?:[_/=-](?:[A-Za-z]++|[0-9]++))*+")
+#: A UUID, or a word (also several with capitals, as in camelCase) or short number or one after the other.
+PLAIN = (r"(?<![A-Za-z0-9])(?:" + UUID + r"|(?=[A-Za-z0-9])(?:[A-Za-z]?[a-z]{1,18}+(?:[A-Z][a-z]{1,18}+)*+|[A-Z]{1,12}+|[a-z])?+[0-9]{0,8}+)"
+         r"(?![A-Za-z0-9])")
 
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
@@ -69,10 +74,15 @@ def _part_entropy(value: Column, window: int) -> Column:
 
 
 def looks_random(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Whether a string reaches its character class's entropy and is on no allow-list."""
+    """Whether a string reaches its character class's entropy and is on no allow-list.
+
+    A path or date may hold a secret, and random characters may look like a path, so of joined
+    parts only the plain ones are left out of the measure.
+    """
     limit = reduce(lambda rest, c: F.when(_whole(value, c[0]), F.lit(c[1]).cast("double")).otherwise(rest), reversed(CLASSES), F.lit(None).cast("double"))
-    known = reduce(lambda a, b: a | b, [_whole(value, p) for p in allowed], F.lit(False))
-    return F.coalesce(F.when(limit.isNotNull() & ~known, window_entropy(value) >= limit), F.lit(False))
+    known, joined = (reduce(lambda a, b: a | b, [_whole(value, p) for p in patterns], F.lit(False)) for patterns in (allowed, JOINED))
+    measured = F.when(joined, F.regexp_replace(value, PLAIN, "")).otherwise(value)
+    return F.coalesce(F.when(limit.isNotNull() & ~known, let(measured, lambda m: window_entropy(m)) >= limit), F.lit(False))
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, accept) -> Column:
