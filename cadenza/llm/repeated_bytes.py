@@ -4,7 +4,8 @@ Each string of LENGTH bytes points to the smallest hash among its shorter grams,
 equal strings have equal anchors wherever they stand. Neighbouring strings with a common anchor
 form a stretch. Equal stretches are settled at once: the first stays. Where different stretches
 share an anchor, the suffixes of their first copies are sorted block by block, and strings that
-are equal stand side by side there.
+are equal stand side by side there. A passage in very many documents gives its outer anchors a
+different stretch in each; these are compared by the hash of every string, in no common task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from cadenza.llm.tables import documents, store
 LENGTH, GRAM = 100, 32
 #: About so many stretches are sorted together.
 BLOCK_STRETCHES = 3000
+#: Anchors with more different stretches are not sorted but compared string by string.
+CROWDED = 256
 _VALUES = np.random.default_rng(41).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -60,25 +63,37 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, wanted = text.as_py(), wanted.as_py()
             yield pa.RecordBatch.from_arrays([
                 pa.array([doc.as_py()] * len(wanted), pa.int64()), pa.array([w["start"] for w in wanted], pa.int64()),
-                pa.array([w["anchor"] for w in wanted], pa.int64()),
-                pa.array([text[w["start"]:w["start"] + w["n"] + LENGTH - 1] for w in wanted], pa.binary())], ["doc_id", "start", "anchor", "bytes"])
+                pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([w["crowded"] for w in wanted], pa.bool_()),
+                pa.array([text[w["start"]:w["start"] + w["n"] + LENGTH - 1] for w in wanted], pa.binary())], ["doc_id", "start", "anchor", "crowded", "bytes"])
 
 
-def _trimmed(block: pd.DataFrame) -> pd.DataFrame:
-    """The stretches from their first to their last string whose hash occurs twice in the block."""
-    sizes = block["bytes"].map(len).to_numpy()
-    data = np.frombuffer(b"".join(block["bytes"]), np.uint8)
+def _hashed(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each piece begins in the joined pieces, and of every string within one: its piece, place and hash."""
+    sizes = np.array([len(b) for b in pieces], np.int64)
+    data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum(sizes)
     of = np.repeat(np.arange(len(sizes)), sizes)
     places = np.flatnonzero(np.arange(len(data)) + LENGTH <= ends[of])
     sums = words.prefix_hash(data, _VALUES)
     hashes = words.mix((sums[places + LENGTH] - sums[places]) * words.powers(len(data) + 1)[1][places])
+    return ends - sizes, of[places], places, hashes
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        begin, of, places, hashes = _hashed(batch.column(3).to_pylist())
+        doc, start, anchor = (batch.column(k).to_numpy()[of] for k in range(3))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, start + places - begin[of], anchor, hashes.view(np.int64))], ["doc_id", "start", "anchor", "content"])
+
+
+def _trimmed(block: pd.DataFrame) -> pd.DataFrame:
+    """The stretches from their first to their last string whose hash occurs twice in the block."""
+    begin, of, places, hashes = _hashed(list(block["bytes"]))
     _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    places = places[count[kind] > 1]
-    kept, first = np.unique(of[places], return_index=True)
+    of, places = of[count[kind] > 1], places[count[kind] > 1]
+    kept, first = np.unique(of, return_index=True)
     last = np.append(first[1:], len(places))[:len(kept)] - 1
-    begin = (ends - sizes)[kept]
-    lo, hi = places[first] - begin, places[last] - begin + LENGTH
+    lo, hi = places[first] - begin[kept], places[last] - begin[kept] + LENGTH
     rows = block.iloc[kept]
     return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "start": rows["start"].to_numpy() + lo,
                          "bytes": [b[i:j] for b, i, j in zip(rows["bytes"], lo, hi)]})
@@ -142,17 +157,26 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     known = texts.where("doc_id IS NOT NULL AND length(text) >= 100")
-    stretches = known.mapInArrow(_stretches, "doc_id long, start long, n int, anchor long, content long")
-    shared = store(stretches.withColumn("copies", F.expr("count(*) OVER (PARTITION BY anchor)")).where("copies > 1").drop("copies"), "stretches")
+    stretches = store(known.mapInArrow(_stretches, "doc_id long, start long, n int, anchor long, content long"), "stretches")
+    # counts are stored before they are joined, so that the join may split an anchor over tasks
+    common = store(stretches.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1").select("anchor"), "common")
+    shared = store(stretches.join(common, "anchor"), "shared")
     firsts = store(shared.groupBy("anchor", "content", "n").agg(F.min(F.struct("doc_id", "start")).alias("first")), "firsts")
     later = shared.join(firsts, ["anchor", "content", "n"]).where("struct(doc_id, start) > first").select("doc_id", "start", "n")
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    unsettled = store(firsts.join(several, "anchor").select("first.*", "n", "anchor"), "unsettled")
-    blocks = unsettled.count() // BLOCK_STRETCHES + 1
-    wanted = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("wanted"))
-    pieces = known.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_cut, "doc_id long, start long, anchor long, bytes binary")
-    sorted_out = pieces.groupBy(F.pmod("anchor", F.lit(blocks)).alias("block")).applyInPandas(_later_copies, "doc_id long, start long, n int")
-    marks = store(later.unionByName(sorted_out), "marks").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
+    several = store(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "several")
+    unsettled = store(firsts.join(several, "anchor").select("first.*", "n", "anchor", (F.col("kinds") > CROWDED).alias("crowded")), "unsettled")
+    blocks = unsettled.where("NOT crowded").count() // BLOCK_STRETCHES + 1
+    wanted = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "crowded")).alias("wanted"))
+    pieces = store(known.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        _cut, "doc_id long, start long, anchor long, crowded boolean, bytes binary"), "pieces")
+    sorted_out = (pieces.where("NOT crowded").drop("crowded").groupBy(F.pmod("anchor", F.lit(blocks)).alias("block"))
+                  .applyInPandas(_later_copies, "doc_id long, start long, n int"))
+    strings = pieces.where("crowded").drop("crowded").mapInArrow(_strings, "doc_id long, start long, anchor long, content long")
+    earliest = store(strings.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+                     .where("copies > 1").drop("copies"), "earliest")
+    compared = strings.join(earliest, ["anchor", "content"]).where("struct(doc_id, start) > first").select("doc_id", "start", F.lit(1).alias("n"))
+    marks = (store(later.unionByName(sorted_out).unionByName(compared), "marks").groupBy("doc_id")
+             .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
     return texts.join(marks, "doc_id", "left").select("doc_id", "text", "starts", "counts").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
