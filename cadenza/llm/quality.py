@@ -1,8 +1,8 @@
 """Quality rules: plain limits, then robust multivariate outliers per language and source.
 
 Every document has a vector of transformed text statistics. For each language and source the
-minimum-covariance-determinant estimate is the mean and covariance of the three quarters of its
-documents that lie closest together; documents far from it by Mahalanobis distance are rejected.
+minimum-covariance-determinant estimate is the mean and covariance of the half of its documents
+that lie closest together, so that junk may fill almost the other half; documents far from it by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ MAX_REPEATED_PERCENT = 50
 #: Spread below which a statistic's differences within a group mean nothing, in the order of FEATURES.
 FLOORS = (0.06, 0.12, 0.12, 0.12, 0.06)
 FEATURES = ("word_length", "symbols", "dup_lines", "repeats", "capitals")
-CORE = 0.75
-STEPS = 4
-#: Makes the covariance of the closest 75% of five-dimensional normal data that of all of it.
-CONSISTENCY = 1.41
+CORE = 0.51
+#: Makes the covariance of the closest 51% of five-dimensional normal data that of all of it.
+CONSISTENCY = 1.89
+#: Fall of a determinant's logarithm below which it has settled.
+SETTLED = 1e-3
 #: Squared distance that one in a million five-dimensional normal vectors exceeds.
 CUTOFF = 36.6
 MIN_GROUP = 100
@@ -87,7 +88,8 @@ def _distance(x: list[Column], model: Column) -> Column:
 
 
 def _whitened(moments: DataFrame, scale: float) -> DataFrame:
-    """Group means and the inverse of the covariance's Cholesky factor, entry by entry."""
+    """Group means and the inverse of the covariance's Cholesky factor, entry by entry, and the
+    logarithm of the determinant (``size``)."""
     p = len(FEATURES)
     df = moments
     for i in range(p):
@@ -102,33 +104,44 @@ def _whitened(moments: DataFrame, scale: float) -> DataFrame:
             left = sum((F.col(f"l{i}{k}") * F.col(f"k{k}{j}") for k in range(j, i)), F.lit(0.0))
             df = df.withColumn(f"k{i}{j}", -left / F.col(f"l{i}{i}"))
     keep = [f"m{j}" for j in range(p)] + [f"k{i}{j}" for i in range(p) for j in range(i + 1)]
-    return df.select("group", F.struct(*keep).alias("model"))
+    size = sum((2 * F.log(F.col(f"l{j}{j}")) for j in range(p)), F.lit(0.0))
+    return df.select("group", "start", "before", F.struct(*keep).alias("model"), size.alias("size"))
 
 
 def fit_groups(scored: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates (group, model) of rows (lang, source, x0, x1, ...).
 
-    Starts from medians and quartile ranges. Each step takes the closest three quarters of a group
-    and their mean and covariance, which never raises the determinant. Groups of fewer than
+    Starts from medians and quartile ranges, and from each statistic's shortest half, which junk on
+    one side does not move. Each step takes the closest half of a group and their mean and
+    covariance, until the determinant falls no more; the least one counts. Groups of fewer than
     MIN_GROUP documents get no estimate of their own.
     """
     p = len(FEATURES)
     x = [F.col(f"x{j}") for j in range(p)]
     rows = scored.select(F.explode(F.array(*[_group(k) for k in range(3)])).alias("group"), *x)
-    quartiles = rows.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x[j], [0.25, 0.5, 0.75], 1000).alias(f"q{j}") for j in range(p)])
-    start = quartiles.where(F.col("n") >= MIN_GROUP).select(
-        "group", *[F.col(f"q{j}")[1].alias(f"m{j}") for j in range(p)],
-        *[(F.pow((F.col(f"q{j}")[2] - F.col(f"q{j}")[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(p) for j in range(i + 1)])
-    model = store(_whitened(start, 1.0), "groups")
-    for _ in range(STEPS):
-        near = rows.join(model, "group").withColumn("d", _distance(x, F.col("model")))
+    parts = rows.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x[j], [k / 20 for k in range(21)], 1000).alias(f"q{j}") for j in range(p)])
+    parts = store(parts.where(F.col("n") >= MIN_GROUP), "parts")
+
+    def start(name: str, half) -> DataFrame:
+        halves = [half(F.col(f"q{j}")) for j in range(p)]
+        return parts.select("group", F.lit(name).alias("start"), F.lit(float("inf")).alias("before"), *[h["middle"].alias(f"m{j}") for j, h in enumerate(halves)],
+                            *[(F.pow(halves[i]["width"] / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(p) for j in range(i + 1)])
+
+    between = lambda q, k, middle: F.struct((F.get(q, k + 10) - F.get(q, k)).alias("width"), middle.alias("middle"))
+    quartiles = start("quartiles", lambda q: between(q, F.lit(5), F.get(q, F.lit(10))))
+    shortest = start("shortest", lambda q: F.array_min(F.transform(F.sequence(F.lit(0), F.lit(10)), lambda k: between(q, k, F.get(q, k + 5)))))
+    falling = store(_whitened(quartiles.unionByName(shortest), 1.0).withColumn("size", F.lit(float("inf"))), "groups")
+    found = falling.where("false")
+    while not falling.isEmpty():
+        near = rows.join(falling.select("group", "start", F.col("size").alias("before"), "model"), "group").withColumn("d", _distance(x, F.col("model")))
         # stored, so that its size is known and no row moves to its group's task for the join
-        core = store(near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("most")), "cores")
-        moments = near.join(core, "group").where("d <= most").groupBy("group").agg(
+        core = store(near.groupBy("group", "start").agg(F.percentile_approx("d", CORE, 1000).alias("most")), "cores")
+        moments = near.join(core, ["group", "start"]).where("d <= most").groupBy("group", "start", "before").agg(
             *[F.avg(x[j]).alias(f"m{j}") for j in range(p)],
             *[F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(p) for j in range(i + 1)])
-        model = store(_whitened(moments, CONSISTENCY), "groups")
-    return model
+        step = store(_whitened(moments, CONSISTENCY), "groups")
+        found, falling = found.unionByName(step), step.where(F.col("size") < F.col("before") - SETTLED)
+    return store(found.groupBy("group").agg(F.min_by("model", "size").alias("model")), "groups")
 
 
 def judge(docs: DataFrame, columns: list[str]) -> DataFrame:
