@@ -33,37 +33,6 @@ def project(vec: Column | str, basis: Sequence[Sequence[float]], scale: Sequence
     return F.array(*parts)
 
 
-def squared_distance(a: Column | str, b: Column | str) -> Column:
-    """Squared Euclidean distance of two arrays; null when either is null or lengths differ."""
-    a, b = _col(a), _col(b)
-    total = F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x
-    )
-    return F.when(F.size(a) == F.size(b), total)
-
-
-def euclidean(a: Column | str, b: Column | str) -> Column:
-    return F.sqrt(squared_distance(a, b))
-
-
-def squared_distance_literal(vec: Column | str, point: Sequence[float]) -> Column:
-    """Squared distance of an array to a fixed point, unrolled."""
-    v = _col(vec)
-    out = None
-    for i, p in enumerate(point):
-        d = v[i] - F.lit(float(p))
-        out = d * d if out is None else out + d * d
-    return out
-
-
-def array_sub(a: Column | str, b: Column | str) -> Column:
-    return F.zip_with(_col(a), _col(b), lambda x, y: x - y)
-
-
-def norm(a: Column | str) -> Column:
-    return F.sqrt(F.aggregate(_col(a), F.lit(0.0), lambda acc, x: acc + x * x))
-
-
 def pinned(arr: Column) -> Column:
     """The same array, computed once per row.
 

@@ -33,10 +33,11 @@ def _labelled(scores: DataFrame, fit: K.KMeansFit) -> DataFrame:
 
 
 def track_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Each clean track's cluster among k on its PCA scores; centres are logged."""
+    """Each clean track's cluster among k on its PCA scores; the centres are stored beside."""
     m = track_model(spark, data_dir)
     fit = K.fit_kmeans(m.scores(), "scores", k, seed=config.KMEANS_SEED, d=m.pca.k, key="id")
-    log.info("k-means centres (k=%d, %d passes): %s", k, fit.iterations, fit.centers.tolist())
+    centers = spark.createDataFrame(list(enumerate(fit.centers.tolist())), "cluster int, center array<double>")
+    replace_table(centers, f"{output_dir(spark, 'track_kmeans', data_dir)}/centers")
     return _labelled(m.scores(), fit).select("id", "year", "cluster")
 
 
@@ -72,12 +73,9 @@ class SegmentResult:
 
 
 def best_k(sweep) -> tuple[int, K.KMeansFit]:
-    """The first k with the highest silhouette."""
-    best = None
-    for k, s, fit in sweep:
-        if s is not None and (best is None or s > best[1]):
-            best = (k, s, fit)
-    return best[0], best[2]
+    """The first k with the highest silhouette; the first k of all if none has one."""
+    k, _, fit = max(sweep, key=lambda x: -2.0 if x[1] is None else x[1])
+    return k, fit
 
 
 def run_segments(spark: SparkSession, model: TrackModel, out_dir: str) -> SegmentResult:
@@ -165,7 +163,10 @@ def labelled_cluster_sample(segmented: DataFrame, fraction: float = 0.001, n: in
 
 
 def pca_sample_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_cluster_sample(segment_tracks_result(spark, data_dir).table)
+    """The labelled sample; the ranges of its scores are stored beside."""
+    sample = stored(labelled_cluster_sample(segment_tracks_result(spark, data_dir).table), "sample")
+    replace_table(score_ranges(sample), f"{output_dir(spark, 'pca_sample_by_cluster', data_dir)}/score_ranges")
+    return sample
 
 
 def top_tracks_per_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from cadenza.operators import cluster as K
+from cadenza.plans import segments
 from cadenza.plans.models import track_model
+from cadenza.session import output_dir
+from cadenza.sources.versions import current_table
 
 
 def test_silhouette_hand_case(spark):
@@ -107,8 +110,44 @@ def test_empty_partitions_and_repeated_rows(spark):
     assert sum(by_k[3][1].sizes) == 6
 
 
-def test_more_clusters_than_distinct_vectors_is_an_error(spark):
-    df = spark.createDataFrame([("a", [0.0, 1.0])] * 9 + [("b", [1.0, 1.0])], "id string, v array<double>")
-    assert sorted(K.fit_kmeans(df, "v", 2, d=2, key="id").sizes) == [1, 9]
-    with pytest.raises(ValueError, match="distinct vectors"):
-        K.fit_kmeans(df, "v", 3, d=2, key="id")
+def test_fewer_distinct_vectors_than_clusters(spark):
+    df = spark.createDataFrame([([0.0, 1.0],)] * 9 + [([1.0, 1.0],)] + [([1.0, 2.0],)] * 3, "v array<double>")
+    assert K.fit_kmeans(df, "v", 2, d=2).k == 2
+    by_k = {k: (s, fit) for k, s, fit in K.sweep_kmeans(df, "v", [3, 5], d=2)}
+    for s, fit in by_k.values():
+        assert fit.centers.tolist() == [[0.0, 1.0], [1.0, 1.0], [1.0, 2.0]] and fit.sizes == (9, 1, 3)
+        assert s == pytest.approx(12 / 13)  # the lone vector scores 0
+    assert K.fit_kmeans(df.limit(0), "v", 3, d=2).k == 0
+
+
+def test_a_hot_vector_in_every_batch_does_not_displace_others(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = [([float(i % 36), 1.0] if i % 3 else [500.0, 0.0],) for i in range(600)]
+        fit = K.fit_kmeans(spark.createDataFrame(rows, "v array<double>").coalesce(1), "v", 12, d=2)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert fit.k == 12 and min(fit.sizes) > 0 and sum(fit.sizes) == 600 and 200 in fit.sizes
+
+
+def test_fixed_point_when_few_rows_fit_on_the_driver(spark, sf01, monkeypatch):
+    monkeypatch.setattr(K, "BOUNDED_ROWS", 300)
+    m = track_model(spark, sf01)
+    scores = m.scores().cache()
+    x = np.array([r["scores"] for r in scores.select("scores").collect()])
+    for k, fit in K.fit_kmeans_many(scores, "scores", [4, 9], d=m.pca.k).items():
+        d2 = ((x[:, None, :] - fit.centers[None]) ** 2).sum(2)
+        c = d2.argmin(1)
+        means = np.array([x[c == j].mean(0) for j in range(k)])
+        d2 = ((x[:, None, :] - means[None]) ** 2).sum(2)
+        assert np.all(d2[np.arange(len(x)), c] <= d2.min(1) * (1 + 1e-9) + 1e-12)
+
+
+def test_reports_of_the_clusterings_can_be_read_back(spark, sf001):
+    labelled = segments.track_kmeans(spark, sf001)
+    centers = current_table(spark, output_dir(spark, "track_kmeans", sf001) + "/centers")
+    assert sorted(r.cluster for r in centers.collect()) == [r.cluster for r in labelled.select("cluster").distinct().orderBy("cluster").collect()]
+    sample = segments.pca_sample_by_cluster(spark, sf001).toPandas()
+    ranges = current_table(spark, output_dir(spark, "pca_sample_by_cluster", sf001) + "/score_ranges").first()
+    assert ranges["min_pc1"] == (sample["pc1"].min() if len(sample) else None)
