@@ -101,17 +101,3 @@ def feature_moments(df: DataFrame, vector_col: str, names: Sequence[str]) -> Mom
     flat = np.diag(cov) <= 1e-14 * np.maximum(np.diag(sums)[1:] / n, mean * mean)
     cov[flat] = cov[:, flat] = 0.0
     return Moments(tuple(names), n, mean + shift, cov)
-
-
-def scale_expr(vector_col: str, sd: Sequence[float]) -> Column:
-    """Each element divided by its standard deviation; a zero deviation gives 0."""
-    v = F.col(vector_col)
-    return F.array(*[
-        (v[j] / F.lit(float(s))) if s > 0 else F.lit(0.0) for j, s in enumerate(sd)
-    ])
-
-
-def scale(df: DataFrame, vector_col: str, sd: Sequence[float], out: str = "scaled") -> DataFrame:
-    """Replace ``vector_col`` by its scaled copy ``out``; not centred."""
-    cols = [c for c in df.columns if c != vector_col]
-    return df.select(*cols, scale_expr(vector_col, sd).alias(out))

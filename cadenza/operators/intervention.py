@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,10 @@ class Design:
     cycle: float = config.ITS_CYCLE
     order: int = config.ITS_ORDER
     origin: int = config.ITS_ORIGIN
+    #: Periods from which the trend may have another slope.
+    knots: tuple[int, ...] = ()
+    #: Penalty on the squared coefficients of knots, events and cycle; 0 for plain least squares.
+    ridge: float = 0.0
 
     @property
     def fourier_terms(self) -> list[str]:
@@ -119,14 +123,18 @@ def _matrix(pdf: pd.DataFrame, design: Design) -> tuple[list[str], list[str], np
             pdf["level_change"].to_numpy(float), pdf["slope_change"].to_numpy(float)]
     fired = [set() if e is None else set(e) for e in pdf["events"]]
     names = sorted(set().union(*fired))
-    reserved = {*BASE_TERMS, *design.fourier_terms}
+    reserved = {*BASE_TERMS, *design.fourier_terms, *(f"knot_{knot}" for knot in design.knots)}
     for name in names:
         terms.append(f"{name} (event)" if name in reserved else name)
         cols.append(np.array([float(name in f) for f in fired]))
     for f in design.fourier_terms:
         terms.append(f)
         cols.append(pdf[f].to_numpy(float))
-    kinds = ["base"] * len(BASE_TERMS) + ["event"] * len(names) + ["cycle"] * len(design.fourier_terms)
+    for knot in design.knots:
+        terms.append(f"knot_{knot}")
+        cols.append(np.maximum(pdf["period"].to_numpy(float) - knot, 0))
+    kinds = (["base"] * len(BASE_TERMS) + ["event"] * len(names) + ["cycle"] * len(design.fourier_terms)
+             + ["knot"] * len(design.knots))
     return terms, kinds, np.column_stack(cols)
 
 
@@ -158,8 +166,10 @@ def solve_series(pdf: pd.DataFrame, design: Design) -> SeriesFit:
     n, p = X.shape
     if n <= p:
         return SeriesFit(terms, kinds, X, y, "too_short")
-    if np.linalg.matrix_rank(X) < p:
+    if np.linalg.matrix_rank(X) < p and not design.ridge:
         return SeriesFit(terms, kinds, X, y, "rank_deficient")
+    if design.ridge:
+        return _penalised(SeriesFit(terms, kinds, X, y, "ok"), design.ridge)
     coef, *_ = np.linalg.lstsq(X, y, rcond=None)
     resid = y - X @ coef
     s2 = float(resid @ resid) / (n - p)
@@ -167,6 +177,18 @@ def solve_series(pdf: pd.DataFrame, design: Design) -> SeriesFit:
     return SeriesFit(terms, kinds, X, y, "ok", coef, xtx_inv, s2)
 
 
+def _penalised(fit: SeriesFit, ridge: float) -> SeriesFit:
+    """Least squares with a penalty on all terms but level, trend and intervention."""
+    cross = fit.X.T @ fit.X
+    penalised = cross + np.diag([0.0 if kind == "base" else ridge for kind in fit.kinds])
+    if np.linalg.matrix_rank(penalised) < len(fit.terms):
+        return replace(fit, status="rank_deficient")
+    inverse = np.linalg.inv(penalised)
+    coef = inverse @ (fit.X.T @ fit.y)
+    rest = fit.y - fit.X @ coef
+    return replace(fit, coef=coef, xtx_inv=inverse @ cross @ inverse, s2=float(rest @ rest) / fit.dof)
+
+
 COEF_SCHEMA = ("series {key}, term string, coef double, std_err double, lower double, "
                "upper double, n int, dof int, status string")
 FITTED_SCHEMA = ("series {key}, period int, y double, fitted double, lower double, upper double, "
@@ -204,7 +226,7 @@ def _fitted_rows(design: Design, z: float):
         half = z * np.sqrt(np.clip(fit.s2 * (1.0 + lev), 0.0, None))
         part = {name: X[:, j] * b[j] for j, name in enumerate(fit.terms)}
         zero = np.zeros(fit.n)
-        trend = part["intercept"] + part["trend"]
+        trend = part["intercept"] + part["trend"] + sum((part[t] for t, kind in zip(fit.terms, fit.kinds) if kind == "knot"), zero)
         cycle = sum((part[t] for t, kind in zip(fit.terms, fit.kinds) if kind == "cycle"), zero)
         ev = sum((part[t] for t, kind in zip(fit.terms, fit.kinds) if kind == "event"), zero)
         inter = part["level_change"] + part["slope_change"]

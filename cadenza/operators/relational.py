@@ -30,7 +30,8 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
 def connected_groups(edges: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
     """Rows (item, group): the smallest item that a chain of edges reaches, whatever their direction.
 
-    Each pass hands every item the smallest group among its neighbours, until none changes.
+    Each pass hands every item the smallest group among its neighbours, and then the group that
+    this one's own item has, until none changes. So a long chain takes few passes.
     """
     links = stored(edges.select(F.col(source).alias("item"), F.col(target).alias("near")).unionByName(
         edges.select(F.col(target).alias("item"), F.col(source).alias("near"))).distinct(), "links")
@@ -38,8 +39,10 @@ def connected_groups(edges: DataFrame, source: str = "source", target: str = "ta
     while True:
         least = (links.join(groups.withColumnsRenamed({"item": "near", "group": "other"}), "near")
                  .groupBy("item").agg(F.min("other").alias("other")))
-        moved = stored(groups.join(least, "item").select(
-            "item", F.least("group", "other").alias("group"), (F.col("other") < F.col("group")).alias("changed")), "groups")
+        near = groups.join(least, "item").select("item", "group", F.least("group", "other").alias("new"))
+        ahead = groups.select(F.col("item").alias("new"), F.col("group").alias("next"))
+        moved = stored(near.join(ahead, "new").select(
+            "item", F.least("new", "next").alias("group"), (F.least("new", "next") < F.col("group")).alias("changed")), "groups")
         groups = moved.drop("changed")
         if moved.where("changed").isEmpty():
             return groups

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import clean as C
 from cadenza.session import output_dir
+from cadenza.sources import schemas
+from cadenza.sources.csv import read_csv_exports
 from cadenza.sources.tables import read_tracks
 from cadenza.sources.versions import replace_table
 
@@ -24,14 +26,13 @@ class CleanResult:
     clean_rows: int
 
 
-def run_clean(spark: SparkSession, data_dir: str, out_dir: str) -> CleanResult:
+def run_clean(raw: DataFrame, out_dir: str) -> CleanResult:
     """Raw tracks to the clean table and its rejects, both written as Parquet in place
     of earlier ones.
 
     One scan writes the clean rows and counts raw and clean rows on the way (observed
     metrics, no extra job); a second narrow scan writes the rejects with their reason.
     """
-    raw = read_tracks(spark, data_dir)
     before, after = Observation("raw_rows"), Observation("clean_rows")
     counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
     clean = C.clean_tracks(counted).observe(after, F.count(F.lit(1)).alias("rows"))
@@ -44,12 +45,17 @@ def run_clean(spark: SparkSession, data_dir: str, out_dir: str) -> CleanResult:
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table of complete, in-range tracks without spoken-word rows (written, read back)."""
-    return run_clean(spark, data_dir, output_dir(spark, "clean_tracks", data_dir)).clean
+    return run_clean(read_tracks(spark, data_dir), output_dir(spark, "clean_tracks", data_dir)).clean
+
+
+def clean_csv_exports(spark: SparkSession, csv_path: str) -> CleanResult:
+    """The clean table and its rejects straight from the catalogue's CSV export."""
+    return run_clean(read_csv_exports(spark, csv_path, schemas.RAW_TRACKS), output_dir(spark, "clean_tracks", csv_path))
 
 
 def track_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that cleaning drops, with the first rule each fails (written beside the clean table)."""
-    return run_clean(spark, data_dir, output_dir(spark, "clean_tracks", data_dir)).rejects
+    return run_clean(read_tracks(spark, data_dir), output_dir(spark, "clean_tracks", data_dir)).rejects
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

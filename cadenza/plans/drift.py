@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadenza import config
 from cadenza.operators import drift as T
 from cadenza.operators import intervention as I
+from cadenza.operators.breakpoints import trend_segments
 from cadenza.operators.relational import top_n
 from cadenza.plans.models import TrackModel, track_model
 from cadenza.session import output_dir
@@ -205,6 +206,11 @@ def bin_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.bin_pivot(_band_counts(spark, data_dir))
 
 
+def drift_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The straight pieces into which each band's yearly counts fall, without assuming when they change."""
+    return trend_segments(band_series(_band_counts(spark, data_dir))).withColumnRenamed("series", "bin_index")
+
+
 def drift_placebo_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift model refitted with every year in place of 2000, to see whether 2000 stands out."""
     designed, design = _designed(spark, data_dir, _band_counts(spark, data_dir))

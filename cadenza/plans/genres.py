@@ -106,17 +106,22 @@ def _artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_tracks(read_tracks(spark, data_dir)).withColumn("artist_list", F.array_sort(F.array_distinct(parse_list("id_artists"))))
 
 
-def catalogue_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean track with the genres of all its artists, sorted; an empty list if none is known.
+def tracks_with_genres(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ``columns`` of every clean track and the genres of all its artists, sorted; an empty list
+    if none is known.
 
     Genres are gathered once per distinct artist list, not per track."""
-    tracks = stored(_artists(spark, data_dir).select("id", "name", "artists", "year", "id_artists", "artist_list"), "tracks")
+    tracks = stored(_artists(spark, data_dir).select(*columns, "id_artists", "artist_list"), "tracks")
     tagged = (baskets_of(read_genre_tracks(spark, data_dir)).where(F.col("artist_id").isNotNull())
               .select(F.col("artist_id").alias("artist"), F.explode("items").alias("genre")).distinct())
     lists = tracks.select("id_artists", "artist_list").distinct().select("id_artists", F.explode("artist_list").alias("artist"))
     genres = lists.join(tagged, "artist").groupBy("id_artists").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
     return tracks.join(genres, "id_artists", "left").select(
-        "id", "name", "artists", "year", F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
+        *columns, F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
+
+
+def catalogue_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks_with_genres(spark, data_dir, "id", "name", "artists", "year")
 
 
 def first_releases(spark: SparkSession, data_dir: str) -> DataFrame:

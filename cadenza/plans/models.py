@@ -31,8 +31,9 @@ class TrackModel:
         """Clean rows with their unscaled feature array."""
         return self.clean.select(*keep, features_expr().alias("features"))
 
-    def scaled(self, keep=("id", "year")) -> DataFrame:
-        return self.clean.select(*keep, scale_expr_from_columns(self.moments).alias("scaled"))
+    def scaled(self, keep=("id", "year"), center: bool = False) -> DataFrame:
+        """Clean rows with their features in standard deviations, from 0 or from the mean."""
+        return self.clean.select(*keep, scale_expr_from_columns(self.moments, center).alias("scaled"))
 
     def scores(self, keep=("id", "year"), k: int | None = None) -> DataFrame:
         """Clean rows with the first k PCA scores (k from the threshold rule by default)."""
@@ -42,12 +43,11 @@ class TrackModel:
         return self.scaled(keep).select(*keep, svd_u_expr("scaled", self.svd).alias("u"))
 
 
-def scale_expr_from_columns(m: Moments):
-    sd = m.sd
-    return F.array(*[
-        (F.col(c).cast("double") / F.lit(float(s))) if s > 0 else F.lit(0.0)
-        for c, s in zip(config.FEATURE_COLUMNS, sd)
-    ])
+def scale_expr_from_columns(m: Moments, center: bool = False):
+    """Each feature, less its mean if ``center``, over its deviation; 0 if that is 0."""
+    value = lambda c, mean: F.col(c).cast("double") - F.lit(float(mean)) if center else F.col(c).cast("double")
+    return F.array(*[value(c, mean) / F.lit(float(s)) if s > 0 else F.lit(0.0)
+                     for c, s, mean in zip(config.FEATURE_COLUMNS, m.sd, m.mean)])
 
 
 def fit_track_model(clean: DataFrame, threshold: float = config.VARIANCE_THRESHOLD,

@@ -14,6 +14,7 @@ from cadenza.operators import buckets as B
 from cadenza.operators import cluster as K
 from cadenza.operators.relational import top_n_per_group
 from cadenza.operators.sampling import sample_fraction
+from cadenza.operators.similar import nearest_items
 from cadenza.functions.vectors import pinned
 from cadenza.operators.clean import clean_tracks
 from cadenza.plans import cleaning
@@ -169,6 +170,11 @@ def pca_sample_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample
 
 
+def similar_tracks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` other tracks that sound most like each track, by distance of their PCA scores."""
+    return nearest_items(track_model(spark, data_dir).scores(), "id", "scores", n)
+
+
 def top_tracks_per_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     clean = track_model_clean(spark, data_dir)
     ranked = top_n_per_group(clean, ["year"], [F.col("popularity").desc(), F.col("id"), F.col("name")], n)

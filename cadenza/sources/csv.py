@@ -7,6 +7,10 @@ the two stay distinct. Timestamps carry all six fraction digits.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +28,7 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV text, replacing earlier output at ``path``."""
+    """Write ``df`` as headered CSV text to the new folder ``path``."""
     (df.write.options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false")
@@ -37,7 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read headered CSV text with a fixed schema (no inference)."""
     df = (spark.read.options(**_COMMON).schema(schema)
           .option("multiLine", "true").option("mode", "FAILFAST")
@@ -51,3 +55,33 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path`` (a folder, file or pattern) by their header.
+
+    Only the first line of each file is read here, through Spark's own file systems."""
+    found = defaultdict(list)
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    for row in spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0").collect():
+        place = jvm.org.apache.hadoop.fs.Path(row["path"])
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(place.getFileSystem(conf).open(place), "UTF-8"))
+        first = lines.readLine()
+        lines.close()
+        found[tuple(next(csv.reader([first.lstrip("\ufeff")])))].append(row["path"])
+    return dict(found)
+
+
+def read_csv_exports(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files whose headers may list the schema's columns in different orders.
+
+    Spark matches the columns of a fixed schema by place, so files with the same header are read
+    together, each kind with a schema of its own. Columns that the schema lacks are dropped; a file
+    without one of the schema's columns is an error."""
+    parts = []
+    for header, files in headers(spark, path).items():
+        if missing := set(schema.fieldNames()) - set(header):
+            raise ValueError(f"{files[0]} lacks the columns {sorted(missing)}")
+        fields = [schema[name] if name in schema.fieldNames() else T.StructField(name, T.StringType()) for name in header]
+        parts.append(read_csv(spark, files, T.StructType(fields)).select(*schema.fieldNames()))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

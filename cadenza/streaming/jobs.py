@@ -20,7 +20,7 @@ from cadenza.sources import schemas
 from cadenza.sources.versions import RunningTable, current_table
 
 
-def _source(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
+def source(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -34,7 +34,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, out_dir: str, check
     The file sink commits every batch in its own log, so readers of ``out_dir`` see each
     batch exactly once, also across restarts.
     """
-    raw = _source(spark, source_dir, schemas.RAW_TRACKS, files_per_batch)
+    raw = source(spark, source_dir, schemas.RAW_TRACKS, files_per_batch)
     return (clean_tracks(raw).writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir))
 
@@ -51,7 +51,7 @@ def start_yearly_means(spark: SparkSession, source_dir: str, out_dir: str, check
     The sums live in the query's state store; after every batch the year-sized table of sums
     is written to ``out_dir``. Means are derived on read (``yearly_means``).
     """
-    clean = clean_tracks(_source(spark, source_dir, schemas.RAW_TRACKS, files_per_batch))
+    clean = clean_tracks(source(spark, source_dir, schemas.RAW_TRACKS, files_per_batch))
     agg = clean.groupBy("year").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(config.FEATURE_COLUMNS)])
@@ -69,7 +69,7 @@ def yearly_means(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_pair_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       files_per_batch: int | None = None) -> StreamingQuery:
     """Running counts of genre pairs over arriving genre records, late records included."""
-    records = _source(spark, source_dir, schemas.GENRE_TRACKS, files_per_batch)
+    records = source(spark, source_dir, schemas.GENRE_TRACKS, files_per_batch)
     baskets = records.select(parse_list("genres").alias("items")).where(F.col("items").isNotNull())
     return (pair_counts(baskets).writeStream.outputMode("complete")
             .foreachBatch(_replace_each_batch(out_dir))
@@ -86,7 +86,7 @@ def start_latest_records(spark: SparkSession, source_dir: str, table_dir: str, c
     merging a batch again changes nothing, so a replay after a restart is harmless. Read the table
     with ``latest_records``.
     """
-    records = _source(spark, source_dir, schemas.GENRE_TRACKS, files_per_batch)
+    records = source(spark, source_dir, schemas.GENRE_TRACKS, files_per_batch)
     table = RunningTable(table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

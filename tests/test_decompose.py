@@ -54,3 +54,10 @@ def test_plans_have_no_python_row_udfs(spark, sf001):
     plan = model.scores()._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert model.scores().select(F.size("scores")).first()[0] == model.pca.k
+
+
+def test_centred_features_have_mean_zero(spark, sf001):
+    model = track_model(spark, sf001)
+    plain, centred = (np.array([r["scaled"] for r in model.scaled(center=c).collect()]) for c in (False, True))
+    assert np.allclose(centred.mean(0), 0, atol=1e-9) and np.allclose(plain - plain.mean(0), centred)
+    assert np.allclose(plain.std(0, ddof=1), 1)

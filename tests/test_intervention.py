@@ -96,3 +96,19 @@ def test_every_year_as_change_year(spark):
     assert found[2000]["slope_change"] == pytest.approx(coefs["slope_change"])
     assert min((r for r in found.values() if r["status"] == "ok"), key=lambda r: r["rss"])["t0"] == 2000
     assert {found[t]["status"] for t in (1942, 1943, 2019)} == {"rank_deficient"}
+
+
+def test_knots_and_penalty(spark):
+    bend = lambda t: 3.0 * (t - 1942) - 4 * max(t - 1970, 0) + 20 * (t >= 2000)
+    rows = [(1, t, bend(t)) for t in range(1942, 2020)] + [(2, t, float(t)) for t in range(2000, 2030)]
+    series = spark.createDataFrame(rows, "series int, year int, y double")
+    fit = lambda **more: {(r["series"], r["term"]): r for r in I.fit_coefficients(
+        I.full_design(series, I.Design(**more)), I.Design(**more)).collect()}
+    free = fit(knots=(1970,))
+    assert free[1, "knot_1970"]["coef"] == pytest.approx(-4, abs=1e-6) and free[1, "level_change"]["coef"] == pytest.approx(20, abs=1e-6)
+    held = fit(knots=(1970,), ridge=1e9)
+    assert abs(held[1, "knot_1970"]["coef"]) < 1e-2 and abs(held[1, "sin1"]["coef"]) < 1e-2
+    # the penalty leaves the intervention alone, so a series without earlier years stays unsolved
+    assert held[2, "level_change"]["status"] == "rank_deficient"
+    parts = I.fit_values(I.full_design(series, I.Design(knots=(1970,))), I.Design(knots=(1970,)))
+    assert parts.where("abs(trend + cycle + events + intervention - fitted) > 1e-6").isEmpty()

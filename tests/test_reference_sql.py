@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadenza.plans import cleaning, decomposition, genres, roundtrip, segments
+from cadenza.plans import catalogue, cleaning, decomposition, genres, roundtrip, segments
 from tests.helpers import duck, same_rows
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     ("genre_baskets", genres.genre_baskets, genres.GENRE_BASKETS_SQL),
     ("genre_feature_profile", genres.genre_feature_profile, genres.GENRE_FEATURE_PROFILE_SQL),
     ("genre_tracks_latest", genres.genre_tracks_upsert_batch, genres.LATEST_RECORDS_SQL),
+    ("genre_decade_summary", catalogue.genre_decade_summary, catalogue.GENRE_DECADE_SUMMARY_SQL),
+    ("event_study", catalogue.event_study, catalogue.EVENT_STUDY_SQL),
     ("tracks_csv_roundtrip", roundtrip.tracks_csv_roundtrip, roundtrip.TRACKS_CSV_ROUNDTRIP_SQL),
     ("genre_csv_roundtrip", roundtrip.genre_csv_roundtrip, roundtrip.GENRE_CSV_ROUNDTRIP_SQL),
 ]
