@@ -4,14 +4,20 @@ Each string of LENGTH bytes points to the smallest hash among its shorter grams,
 equal strings have equal anchors wherever they stand. Neighbouring strings with a common anchor
 form a stretch. Equal stretches are settled at once: the first stays. Where different stretches
 share an anchor, the suffixes of their first copies are sorted block by block, and strings that
-are equal stand side by side there. A passage in very many documents gives its outer anchors a
-different stretch in each; these are compared by the hash of every string, in no common task.
+are equal stand side by side there.
+
+A passage in very many documents gives its outer anchors a different stretch in each. Such a group
+is divided before it is sorted: its strings are halved by their place around the anchor, and each
+half is grouped by the bytes that all its strings hold. Equal strings stay together, stretches that
+differ only outside the half become equal and are settled, and what stands alone goes. This is
+repeated until every group is small, at the latest when a part is one string long.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +32,7 @@ from cadenza.llm.tables import documents, store
 LENGTH, GRAM = 100, 32
 #: About so many stretches are sorted together.
 BLOCK_STRETCHES = 3000
-#: Anchors with more different stretches are not sorted but compared string by string.
+#: Groups with more different stretches are divided before they are sorted.
 CROWDED = 256
 _VALUES = np.random.default_rng(41).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -54,17 +60,21 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             content = words.mix((sums[start + n + LENGTH - 1] - sums[start]) * down[start] + n.astype(np.uint64))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(lo, hi - lo).take(pa.array(row[start])), pa.array(start - offsets[row[start]]), pa.array(n.astype(np.int32)),
-                pa.array(grams[anchors[start]].view(np.int64)), pa.array(content.view(np.int64))], ["doc_id", "start", "n", "anchor", "content"])
+                pa.array(grams[anchors[start]].view(np.int64)), pa.array((anchors[start] - start).astype(np.int32)),
+                pa.array(content.view(np.int64))], ["doc_id", "start", "n", "anchor", "at", "content"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each document's wanted stretches."""
     for batch in batches:
         for doc, text, wanted in zip(batch.column(0), batch.column(1), batch.column(2)):
             text, wanted = text.as_py(), wanted.as_py()
+            column = lambda name, kind: pa.array([w[name] for w in wanted], kind)
             yield pa.RecordBatch.from_arrays([
-                pa.array([doc.as_py()] * len(wanted), pa.int64()), pa.array([w["start"] for w in wanted], pa.int64()),
-                pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([w["crowded"] for w in wanted], pa.bool_()),
-                pa.array([text[w["start"]:w["start"] + w["n"] + LENGTH - 1] for w in wanted], pa.binary())], ["doc_id", "start", "anchor", "crowded", "bytes"])
+                pa.array([doc.as_py()] * len(wanted), pa.int64()), column("start", pa.int64()), column("n", pa.int32()),
+                column("anchor", pa.int64()), column("at", pa.int32()), column("crowded", pa.bool_()),
+                pa.array([text[w["start"]:w["start"] + w["n"] + LENGTH - 1] for w in wanted], pa.binary())],
+                ["doc_id", "start", "n", "anchor", "at", "crowded", "bytes"])
 
 
 def _hashed(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,13 +89,6 @@ def _hashed(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return ends - sizes, of[places], places, hashes
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        begin, of, places, hashes = _hashed(batch.column(3).to_pylist())
-        doc, start, anchor = (batch.column(k).to_numpy()[of] for k in range(3))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, start + places - begin[of], anchor, hashes.view(np.int64))], ["doc_id", "start", "anchor", "content"])
-
-
 def _trimmed(block: pd.DataFrame) -> pd.DataFrame:
     """The stretches from their first to their last string whose hash occurs twice in the block."""
     begin, of, places, hashes = _hashed(list(block["bytes"]))
@@ -146,6 +149,44 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _divided(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Later copies found while dividing (doc_id, start, n), and small groups left to sort (doc_id,
+    start, bytes, anchor: a key of the group).
+
+    ``crowded`` has the bytes of different stretches, their number of strings n and how far the
+    anchor stands from their start. Strings are told by how far the anchor stands from theirs."""
+    widest = LENGTH - GRAM
+    copies, small = [], []
+    parts = crowded.select("*", F.explode(F.array(*[F.struct(F.lit(a).alias("near"), F.lit(b).alias("far"))
+                                                    for a, b in _halves(0, widest)])).alias("part"))
+    while True:
+        # a part holds the strings from place ``lo`` to ``hi`` of the stretch; all have the core in common
+        held = parts.select("doc_id", "start", "n", "anchor", "at", "bytes", "part.near", "part.far").withColumns({
+            "lo": F.greatest(F.col("at") - F.col("far"), F.lit(0)), "hi": F.least(F.col("at") - F.col("near"), F.col("n") - 1)}).where("lo <= hi")
+        held = held.selectExpr(
+            "doc_id", "start + lo AS start", "hi - lo + 1 AS n", "at - lo AS at", "near", "far", f"substring(bytes, lo + 1, hi - lo + {LENGTH}) AS bytes",
+            f"xxhash64(anchor, near, substring(bytes, at - near + 1, {LENGTH} - far + near)) AS anchor")
+        held = store(held.withColumn("content", F.xxhash64("bytes", "at")), "parts")
+        firsts = store(held.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n", "at", "near", "far", "bytes")).alias("first"),
+                                                             F.count("*").alias("copies")), "part_firsts")
+        again = firsts.where("copies > 1").select("anchor", "content", F.col("first.doc_id").alias("doc"), F.col("first.start").alias("place"))
+        copies.append(held.drop("bytes").join(again, ["anchor", "content"]).where("struct(doc_id, start) > struct(doc, place)").select("doc_id", "start", "n"))
+        several = store(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "part_kinds")
+        left = firsts.select("anchor", "first.*").join(several, "anchor")
+        small.append(left.where(F.col("kinds") <= CROWDED).select("doc_id", "start", "bytes", "anchor"))
+        if not several.where(F.col("kinds") > CROWDED).head(1):
+            union = lambda frames: reduce(DataFrame.unionByName, frames)
+            return union(copies), union(small)
+        middle = F.floor((F.col("near") + F.col("far")) / 2).cast("int")
+        halves = F.array(F.struct("near", middle.alias("far")), F.struct((middle + 1).alias("near"), "far"))
+        parts = left.where(F.col("kinds") > CROWDED).drop("kinds").select("*", F.explode(halves).alias("part")).drop("near", "far")
+
+
+def _halves(near: int, far: int) -> list[tuple[int, int]]:
+    middle = (near + far) // 2
+    return [(near, middle), (middle + 1, far)]
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Every text without the bytes that a string of 100 bytes repeats: one row per input row.
 
@@ -157,25 +198,23 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     known = texts.where("doc_id IS NOT NULL AND length(text) >= 100")
-    stretches = store(known.mapInArrow(_stretches, "doc_id long, start long, n int, anchor long, content long"), "stretches")
+    stretches = store(known.mapInArrow(_stretches, "doc_id long, start long, n int, anchor long, at int, content long"), "stretches")
     # counts are stored before they are joined, so that the join may split an anchor over tasks
     common = store(stretches.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1").select("anchor"), "common")
     shared = store(stretches.join(common, "anchor"), "shared")
-    firsts = store(shared.groupBy("anchor", "content", "n").agg(F.min(F.struct("doc_id", "start")).alias("first")), "firsts")
-    later = shared.join(firsts, ["anchor", "content", "n"]).where("struct(doc_id, start) > first").select("doc_id", "start", "n")
+    firsts = store(shared.groupBy("anchor", "content", "n").agg(F.min(F.struct("doc_id", "start", "at")).alias("first")), "firsts")
+    later = shared.join(firsts, ["anchor", "content", "n"]).where("struct(doc_id, start, at) > first").select("doc_id", "start", "n")
     several = store(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "several")
     unsettled = store(firsts.join(several, "anchor").select("first.*", "n", "anchor", (F.col("kinds") > CROWDED).alias("crowded")), "unsettled")
-    blocks = unsettled.where("NOT crowded").count() // BLOCK_STRETCHES + 1
-    wanted = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "crowded")).alias("wanted"))
+    wanted = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "at", "crowded")).alias("wanted"))
     pieces = store(known.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        _cut, "doc_id long, start long, anchor long, crowded boolean, bytes binary"), "pieces")
-    sorted_out = (pieces.where("NOT crowded").drop("crowded").groupBy(F.pmod("anchor", F.lit(blocks)).alias("block"))
+        _cut, "doc_id long, start long, n int, anchor long, at int, crowded boolean, bytes binary"), "pieces")
+    copies, small = _divided(pieces.where("crowded").drop("crowded"))
+    small = store(small.unionByName(pieces.where("NOT crowded").select("doc_id", "start", "bytes", "anchor")), "small_groups")
+    blocks = small.count() // BLOCK_STRETCHES + 1
+    sorted_out = (small.groupBy(F.pmod("anchor", F.lit(blocks)).alias("block"))
                   .applyInPandas(_later_copies, "doc_id long, start long, n int"))
-    strings = pieces.where("crowded").drop("crowded").mapInArrow(_strings, "doc_id long, start long, anchor long, content long")
-    earliest = store(strings.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
-                     .where("copies > 1").drop("copies"), "earliest")
-    compared = strings.join(earliest, ["anchor", "content"]).where("struct(doc_id, start) > first").select("doc_id", "start", F.lit(1).alias("n"))
-    marks = (store(later.unionByName(sorted_out).unionByName(compared), "marks").groupBy("doc_id")
+    marks = (store(later.unionByName(sorted_out).unionByName(copies), "marks").groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
     return texts.join(marks, "doc_id", "left").select("doc_id", "text", "starts", "counts").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
