@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import words
-from cadenza.llm.tables import documents, number_in_class, store
+from cadenza.llm.tables import any_columns, documents, number_in_class, store
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -128,6 +128,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
 
 
+@any_columns
 def mix_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The given documents, each as often as the mix takes it. Documents without words, which
     weigh nothing, go."""

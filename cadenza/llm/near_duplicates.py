@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import words
 from cadenza.llm.graph import connected_components
-from cadenza.llm.tables import documents, store
+from cadenza.llm.tables import any_columns, documents, store
 
 #: A pair at similarity 0.8 shares no band of 5 values among 30 with a chance of 7 in a million.
 BANDS, ROWS = 30, 5
@@ -240,6 +240,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(documents(spark, data_dir), shingle_words=4)
 
 
+@any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without near copies (runs of five words, similarity 0.8): of each group the
     one with the smallest doc_id stays, once; rows without doc_id all stay."""

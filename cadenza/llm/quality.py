@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.columns import let, text_words
-from cadenza.llm.tables import documents, store
+from cadenza.llm.tables import any_columns, documents, store
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -174,6 +174,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(documents(spark, data_dir), ["doc_id"]).select("doc_id", *counts, "_verdict.base_failed", "_verdict.kept", "_verdict.distance")
 
 
+@any_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
     return judge(docs, docs.columns).where("_verdict.kept").select(*docs.columns)

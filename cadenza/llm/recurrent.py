@@ -249,7 +249,7 @@ class Lanes:
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows lo to hi, their tokens (word hashes, then the end), and the offsets of the rows in these."""
-    for lo, hi, data, offsets in words.chunks(column, 1 << 22):
+    for lo, hi, data, offsets in words.chunks(column, 1 << 21):
         hashes, rows = words.word_hashes(data, offsets)
         hashes = np.where(hashes == END, np.uint64(1), hashes)
         yield lo, hi, np.insert(hashes, rows[1:], END), rows + np.arange(len(rows))

@@ -149,14 +149,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _divided(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Later copies found while dividing (doc_id, start, n), and small groups left to sort (doc_id,
-    start, bytes, anchor: a key of the group).
+def _divided(crowded: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Later copies found while dividing (doc_id, start, n), small groups left to sort (doc_id,
+    start, bytes, anchor: a key of the group) and the number of their rows.
 
     ``crowded`` has the bytes of different stretches, their number of strings n and how far the
     anchor stands from their start. Strings are told by how far the anchor stands from theirs."""
     widest = LENGTH - GRAM
-    copies, small = [], []
+    copies, small, rows = [], [], 0
     parts = crowded.select("*", F.explode(F.array(*[F.struct(F.lit(a).alias("near"), F.lit(b).alias("far"))
                                                     for a, b in _halves(0, widest)])).alias("part"))
     while True:
@@ -166,7 +166,7 @@ def _divided(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
         held = held.selectExpr(
             "doc_id", "start + lo AS start", "hi - lo + 1 AS n", "at - lo AS at", "near", "far", f"substring(bytes, lo + 1, hi - lo + {LENGTH}) AS bytes",
             f"xxhash64(anchor, near, substring(bytes, at - near + 1, {LENGTH} - far + near)) AS anchor")
-        held = store(held.withColumn("content", F.xxhash64("bytes", "at")), "parts")
+        held = held.withColumn("content", F.xxhash64("bytes", "at"))
         firsts = store(held.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n", "at", "near", "far", "bytes")).alias("first"),
                                                              F.count("*").alias("copies")), "part_firsts")
         again = firsts.where("copies > 1").select("anchor", "content", F.col("first.doc_id").alias("doc"), F.col("first.start").alias("place"))
@@ -174,9 +174,11 @@ def _divided(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
         several = store(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "part_kinds")
         left = firsts.select("anchor", "first.*").join(several, "anchor")
         small.append(left.where(F.col("kinds") <= CROWDED).select("doc_id", "start", "bytes", "anchor"))
-        if not several.where(F.col("kinds") > CROWDED).head(1):
+        sizes = several.agg(F.sum(F.when(F.col("kinds") <= CROWDED, F.col("kinds"))).alias("small"), F.max("kinds").alias("most")).first()
+        rows += sizes["small"] or 0
+        if (sizes["most"] or 0) <= CROWDED:
             union = lambda frames: reduce(DataFrame.unionByName, frames)
-            return union(copies), union(small)
+            return union(copies), union(small), rows
         middle = F.floor((F.col("near") + F.col("far")) / 2).cast("int")
         halves = F.array(F.struct("near", middle.alias("far")), F.struct((middle + 1).alias("near"), "far"))
         parts = left.where(F.col("kinds") > CROWDED).drop("kinds").select("*", F.explode(halves).alias("part")).drop("near", "far")
@@ -209,9 +211,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     wanted = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "at", "crowded")).alias("wanted"))
     pieces = store(known.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         _cut, "doc_id long, start long, n int, anchor long, at int, crowded boolean, bytes binary"), "pieces")
-    copies, small = _divided(pieces.where("crowded").drop("crowded"))
-    small = store(small.unionByName(pieces.where("NOT crowded").select("doc_id", "start", "bytes", "anchor")), "small_groups")
-    blocks = small.count() // BLOCK_STRETCHES + 1
+    copies, small, rows = _divided(pieces.where("crowded").drop("crowded"))
+    blocks = (unsettled.where("NOT crowded").count() + rows) // BLOCK_STRETCHES + 1
+    small = small.unionByName(pieces.where("NOT crowded").select("doc_id", "start", "bytes", "anchor"))
     sorted_out = (small.groupBy(F.pmod("anchor", F.lit(blocks)).alias("block"))
                   .applyInPandas(_later_copies, "doc_id long, start long, n int"))
     marks = (store(later.unionByName(sorted_out).unionByName(copies), "marks").groupBy("doc_id")

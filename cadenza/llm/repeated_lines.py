@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.columns import let, text_words
-from cadenza.llm.tables import documents, store
+from cadenza.llm.tables import any_columns, documents, store
 
 MIN_WORDS = 5
 
@@ -100,6 +100,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return drop_lines(documents(spark, data_dir)).select("doc_id", F.col("_deleted").alias("n_deleted"), "text")
 
 
+@any_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without repeated runs of lines; those that this leaves blank go."""
     left = drop_lines(docs).where((F.col("_deleted") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))

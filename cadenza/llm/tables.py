@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def any_columns(stage):
+    """A pipeline stage that works whatever the columns besides doc_id, text, lang and source are
+    called: they have neutral names while the stage runs. It must return the columns that it gets."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        own = ("doc_id", "text", "lang", "source")
+        neutral = [c if c in own else f"column{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*neutral), data_dir).toDF(*docs.columns)
+
+    return run
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold number of a document: crc32 of the id as text, modulo ``folds`` (null id: 0)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
