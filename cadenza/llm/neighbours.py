@@ -2,14 +2,21 @@
 
 A table hashes a vector by the cells in which its projections on a few Gaussian directions fall.
 A query visits its own bucket and then those one cell away, in the order of their estimated
-success: the smaller the squared distances to the crossed cell walls, the sooner. Candidates of
-all tables are ranked by their exact distance.
+success: the smaller the expected squared distances to the crossed cell walls, the sooner.
+Candidates of all tables are ranked by their exact distance.
+
+How many tables, directions and how wide a cell suit the vectors is measured: the true neighbours
+of a few pilot vectors are found by one pass over all rows, and of the shapes that find nearly all
+of them the one that visits the fewest vectors is used. Vectors in clusters so get finer buckets
+the more of them there are; vectors without any structure are compared with most others.
 """
 
 from __future__ import annotations
 
-import itertools
+import heapq
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,60 +26,150 @@ from pyspark.sql import functions as F
 from cadenza.llm.tables import store
 from cadenza.llm.words import mix
 
-TABLES, DIRECTIONS, PROBES = 8, 4, 16
-#: Cell width in standard deviations of a projection.
-WIDTH = 1.5
-#: The deviation is measured on at most so many vectors; all vectors are indexed.
-FITTED_ROWS = 2000
+#: Most buckets that a query visits in a table.
+PROBES = 32
+#: Shapes are judged on at most so many vectors, of which the first are pilots; all vectors are indexed.
+FITTED_ROWS, PILOTS = 2000, 100
+#: Share of the pilots' true neighbours that a shape must find.
+RECALL = 0.95
 #: Most vectors and queries, about, that one group compares.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 2_000
 FOUND = "query_id long, vec_id long, score double"
 
 
+class Shape(NamedTuple):
+    tables: int
+    directions: int
+    #: Cell width in standard deviations of a projection.
+    width: float
+
+
+#: The first finds almost everything and serves lengths of vectors that the sample lacks.
+SHAPES = [Shape(1, 2, 4.0), *(Shape(t, d, w) for t in (1, 2, 4, 8) for d in (2, 3, 4, 6, 8, 12, 16) for w in (0.5, 1.0, 1.5, 2.0, 3.0))]
+
+
+@cache
+def perturbations(directions: int) -> np.ndarray:
+    """The likeliest ways to leave a cell, best first, as rows of 0 and 1 over its walls from the
+    nearest to the farthest.
+
+    The expected squared distance of the j-th nearest wall, for a uniform place in the cell, is
+    that of an order statistic. The j-th nearest and the j-th farthest wall belong to one
+    direction, so only one of them can be crossed.
+    """
+    m = directions
+    near = np.arange(1, m + 1)
+    nearest = near * (near + 1) / (4 * (m + 1) * (m + 2))
+    walls = np.concatenate([nearest, (1 - near / (m + 1) + nearest)[::-1]])
+    found, waiting = [()], [(walls[0], (0,))]
+    while waiting and len(found) < PROBES:
+        cost, crossed = heapq.heappop(waiting)
+        if not any(2 * m - 1 - j in crossed for j in crossed):
+            found.append(crossed)
+        last = crossed[-1]
+        if last + 1 < 2 * m:
+            heapq.heappush(waiting, (cost - walls[last] + walls[last + 1], (*crossed[:-1], last + 1)))
+            heapq.heappush(waiting, (cost + walls[last + 1], (*crossed, last + 1)))
+    return np.array([np.isin(np.arange(2 * m), crossed) for crossed in found]).astype(np.int64)
+
+
 class Hashes:
-    """Hash tables for vectors of one length; seeds alone fix the directions."""
+    """Hash tables for vectors of one length; length and shape alone fix the directions."""
 
-    def __init__(self, size: int, spread: float):
+    def __init__(self, size: int, spread: float, shape: Shape):
         draw = np.random.default_rng([29, size])
-        self.directions = draw.normal(size=(size, TABLES * DIRECTIONS)) / (WIDTH * spread)
-        self.offsets = draw.uniform(size=TABLES * DIRECTIONS)
-        self.steps = np.array(list(itertools.product((-1, 0, 1), repeat=DIRECTIONS)))
+        self.shape = shape
+        self.directions = draw.normal(size=(size, shape.tables * shape.directions)) / (shape.width * spread)
+        self.offsets = draw.uniform(size=shape.tables * shape.directions)
         self.size = size
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors @ self.directions + self.offsets).reshape(-1, TABLES, DIRECTIONS)
+        return (vectors @ self.directions + self.offsets).reshape(-1, self.shape.tables, self.shape.directions)
 
-    def bucket(self, cells: np.ndarray, table: np.ndarray) -> np.ndarray:
-        total = mix(np.uint64(self.size * TABLES) + table.astype(np.uint64))
-        for k in range(DIRECTIONS):
+    def bucket(self, cells: np.ndarray) -> np.ndarray:
+        """Bucket numbers of cells, given as table by ... by direction after the first axis."""
+        table = np.arange(self.shape.tables, dtype=np.uint64).reshape(-1, *[1] * (cells.ndim - 3))
+        total = mix(np.uint64(self.size * 64) + np.broadcast_to(table, cells.shape[:-1]))
+        for k in range(self.shape.directions):
             total = mix(total + cells[..., k].astype(np.int64).view(np.uint64))
         return total.view(np.int64)
 
     def index(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        return self.bucket(np.floor(self.cells(vectors)), np.broadcast_to(np.arange(TABLES), (len(vectors), TABLES)))
+        return self.bucket(np.floor(self.cells(vectors)))
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The buckets that each vector visits in each table, most promising first."""
-        places = self.cells(vectors)
+        """The buckets that each vector visits in each table (second axis), most promising first."""
+        places, m = self.cells(vectors), self.shape.directions
         own = np.floor(places)
         inside = places - own
-        walls = np.stack([inside, np.zeros_like(inside), 1 - inside], axis=-1) ** 2
-        cost = sum(walls[:, :, k, :][:, :, self.steps[:, k] + 1] for k in range(DIRECTIONS))
-        chosen = self.steps[np.argsort(cost, axis=2, kind="stable")[:, :, :PROBES]]
-        table = np.broadcast_to(np.arange(TABLES)[None, :, None], chosen.shape[:3])
-        return self.bucket(own[:, :, None, :] + chosen, table).reshape(len(vectors), -1)
+        nearest = np.argsort(np.concatenate([inside, 1 - inside], axis=-1), axis=-1, kind="stable")
+        crossed = np.zeros((*own.shape[:2], len(perturbations(m)), 2 * m))
+        np.put_along_axis(crossed, np.broadcast_to(nearest[:, :, None, :], crossed.shape), perturbations(m)[None, None].astype(float), axis=-1)
+        return self.bucket(own[:, :, None, :] + crossed[..., m:] - crossed[..., :m])
+
+
+def best_hashes(sample: np.ndarray, near: dict[int, np.ndarray]) -> Hashes:
+    """The tables that compare the fewest vectors of the sample among those that find the share
+    ``RECALL`` of ``near``, the true neighbours of some of its rows."""
+    size, spread = sample.shape[1], max(float(np.sqrt(sample.var(axis=0).sum())), 1e-9)
+    best, least = Hashes(size, spread, SHAPES[0]), np.inf
+    if not near:
+        return best
+    pilots, owner = sample[list(near)], np.repeat(np.arange(len(near)), [len(v) for v in near.values()])
+    wanted = np.concatenate(list(near.values()))
+    for shape in SHAPES:
+        hashes = Hashes(size, spread, shape)
+        visited = hashes.probes(pilots)
+        met = (visited[owner] == hashes.index(wanted)[:, :, None]).any(axis=(1, 2)).mean()
+        if met < RECALL:
+            continue
+        buckets, rows = np.unique(hashes.index(sample), return_counts=True)
+        place = np.minimum(np.searchsorted(buckets, visited), len(buckets) - 1)
+        compared = float(rows[place][buckets[place] == visited].sum())
+        if compared < least:
+            best, least = hashes, compared
+    return best
+
+
+def _near_pilots(pilots: dict[int, np.ndarray], k: int):
+    """Of each batch, the ``k`` vectors nearest to each pilot of their length, itself excluded."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for size, part in frame.groupby(frame["vector"].map(len)):
+                vectors = np.stack(part["vector"]).astype(np.float64)
+                for n, pilot in enumerate(pilots.get(size, ())):
+                    score = ((vectors - pilot) ** 2).sum(axis=1)
+                    score[score == 0] = np.inf
+                    first = np.argsort(score, kind="stable")[:k]
+                    first = first[np.isfinite(score[first])]
+                    yield pd.DataFrame({"size": size, "pilot": n, "score": score[first], "vector": list(vectors[first])})
+    return run
+
+
+def fit_hashes(unique: DataFrame, k: int) -> dict[int, Hashes]:
+    """Hash tables for each length of vectors in a sample of ``unique`` (column ``vector``)."""
+    lots = unique.select("vector", F.xxhash64("vector").alias("lot")).orderBy("lot").limit(FITTED_ROWS).toPandas()["vector"]
+    samples = {size: np.stack(part).astype(np.float64) for size, part in lots.groupby(lots.map(len))}
+    share = max(PILOTS // max(len(samples), 1), 1)
+    pilots = {size: sample[:share] for size, sample in samples.items()}
+    place = F.row_number().over(Window.partitionBy("size", "pilot").orderBy("score", "vector"))
+    near = (unique.select("vector").mapInPandas(_near_pilots(pilots, k), "size int, pilot int, score double, vector array<double>")
+            .withColumn("place", place).where(F.col("place") <= k).toPandas())
+    true = {key: np.stack(part) for key, part in near.groupby(["size", "pilot"])["vector"]}
+    return {size: best_hashes(sample, {n: true[size, n] for n in range(share) if (size, n) in true}) for size, sample in samples.items()}
 
 
-def _hashed(spreads: dict[int, float], probing: bool):
-    tables: dict[int, Hashes] = {}
+def _hashed(fitted: dict[int, Hashes], probing: bool):
+    tables = dict(fitted)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, part in frame.groupby(frame["vector"].map(len)):
-                hashes = tables.setdefault(size, Hashes(size, spreads.get(size, 1.0)))
+                if size not in tables:
+                    tables[size] = Hashes(size, 1.0, SHAPES[0])
                 vectors = np.stack(part["vector"]).astype(np.float64)
-                buckets = hashes.probes(vectors) if probing else hashes.index(vectors)
+                buckets = (tables[size].probes(vectors) if probing else tables[size].index(vectors)).reshape(len(part), -1)
                 out = part.loc[part.index.repeat(buckets.shape[1])]
                 yield out.assign(bucket=buckets.reshape(-1))
     return run
@@ -120,8 +217,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     places = Window.partitionBy("vector").orderBy("vec_id")
     unique = store(clean(vectors).distinct().withColumn("place", F.row_number().over(places)).where(F.col("place") <= k + 1)
                    .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-    sample = unique.select("vector", F.xxhash64("vector").alias("lot")).orderBy("lot").limit(FITTED_ROWS).toPandas()
-    spreads = {size: max(float(np.sqrt(np.stack(part).var(axis=0).sum())), 1e-9) for size, part in sample["vector"].groupby(sample["vector"].map(len))}
+    fitted = fit_hashes(unique, k)
 
     def compare(asked: DataFrame, unique: DataFrame) -> DataFrame:
         count = lambda df, size, name: df.groupBy("bucket").agg(F.ceil(F.count("*") / size).alias(name))
@@ -133,8 +229,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     best = lambda df: df.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", place).where(F.col("rank") <= k)
-    found = store(best(compare(asked.mapInPandas(_hashed(spreads, True), "query_id long, vector array<double>, bucket long"),
-                               unique.mapInPandas(_hashed(spreads, False), "vector array<double>, ids array<long>, bucket long"))), "found")
+    found = store(best(compare(asked.mapInPandas(_hashed(fitted, True), "query_id long, vector array<double>, bucket long"),
+                               unique.mapInPandas(_hashed(fitted, False), "vector array<double>, ids array<long>, bucket long"))), "found")
     enough = found.where(F.col("rank") == k).select("query_id")
     short = store(asked.join(enough, "query_id", "left_anti").withColumn("bucket", F.lit(0)), "short")
     if not short.isEmpty():
