@@ -21,6 +21,8 @@ from cadenza.llm.tables import any_columns, documents, number_in_class, store
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 SEED = 11
+#: Most words that the knapsack fits exactly, which bounds its memory.
+GAP = 1 << 16
 
 #: Water filling over one row per source: in the order of the level at which a source reaches its
 #: cap, those below the common level stop at the cap and the others share the rest by weight.
@@ -82,14 +84,19 @@ def _fit(group: pd.DataFrame) -> pd.DataFrame:
     budget = round(target - whole * total)
     extra = np.array([int(c) * budget // total if total else 0 for c in n], np.int64)
     budget -= int((extra * size).sum())
-    longest = int(size[-1])
+    gap = min(2 * int(size[-1]), GAP)
     for k in range(len(size) - 1, -1, -1):  # long ones first, until a few lengths' worth is left
-        if size[k] and budget > 2 * longest:
-            more = min(int(n[k] - extra[k]), (budget - longest) // int(size[k]))
+        if size[k] and budget > gap:
+            more = min(int(n[k] - extra[k]), (budget - gap // 2) // int(size[k]))
             extra[k] += more
             budget -= more * int(size[k])
+    if budget > gap:  # what is left over are documents of more than half the budget: one more at most
+        fits = np.flatnonzero((size <= budget) & (extra < n) & (size > 0))
+        if len(fits):
+            extra[fits[-1]] += 1
+            budget -= int(size[fits[-1]])
     use = np.flatnonzero(size > 0)
-    if budget > 0 and len(use):
+    if 0 < budget <= gap and len(use):
         extra[use] += closest_subset(size[use].tolist(), (n - extra)[use].tolist(), budget)
     return group.assign(whole=whole, extra=extra)[["source", "size", "source_size", "target", "whole", "extra"]]
 
