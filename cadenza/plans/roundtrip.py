@@ -8,7 +8,7 @@ from cadenza import config
 from cadenza.operators import drift as T
 from cadenza.operators.drift import vector_width
 from cadenza.plans.drift import bins_of, run_drift
-from cadenza.plans.segments import segment_tracks_result
+from cadenza.plans.segments import current_segments
 from cadenza.session import new_run_dir, output_dir
 from cadenza.sources import schemas
 from cadenza.sources.csv import read_csv, write_csv
@@ -30,7 +30,7 @@ def genre_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_effects_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift effects computed from the stored segmented table's scores, not recomputed ones."""
-    seg = segment_tracks_result(spark, data_dir)
+    seg = current_segments(spark, data_dir)
     scores = seg.table.select("id", "year", "scores")
     out = output_dir(spark, "drift_effects_from_segments", data_dir)
     return run_drift(spark, data_dir, scores, vector_width(scores, "scores"), out).effects
@@ -39,7 +39,7 @@ def drift_effects_from_segments(spark: SparkSession, data_dir: str) -> DataFrame
 def segment_drift_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per cluster, year and band of distance from the cluster's own recent centroid, to see
     whether the segments drift differently. The centroids are stored beside."""
-    table = segment_tracks_result(spark, data_dir).table.select("cluster", "year", "scores")
+    table = current_segments(spark, data_dir).table.select("cluster", "year", "scores")
     k = vector_width(table, "scores")
     cents = replace_table(T.centroids(table, "scores", "year", "recent", config.CENTROID_WINDOW, k, by=["cluster"]),
                           f"{output_dir(spark, 'segment_drift_by_cluster', data_dir)}/centroids")

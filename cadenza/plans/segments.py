@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza import config
+from cadenza import __version__, config
 from cadenza.operators import buckets as B
 from cadenza.operators import cluster as K
 from cadenza.operators.relational import top_n_per_group
@@ -21,8 +21,8 @@ from cadenza.plans import cleaning
 from cadenza.operators.decompose import pca_scores_expr
 from cadenza.plans.models import TrackModel, scale_expr_from_columns, track_model
 from cadenza.session import output_dir
-from cadenza.sources.tables import read_tracks
-from cadenza.sources.versions import replace_table, stored
+from cadenza.sources.tables import read_tracks, table_path
+from cadenza.sources.versions import current_table, input_state, is_complete, replace_table, stored, write_version
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +79,12 @@ def best_k(sweep) -> tuple[int, K.KMeansFit]:
     return k, fit
 
 
-def run_segments(spark: SparkSession, model: TrackModel, out_dir: str) -> SegmentResult:
+def run_segments(spark: SparkSession, model: TrackModel, out_dir: str, made_from: str) -> SegmentResult:
     """Sweep k, keep the best fit (no refit), and store every clean track with its cluster.
 
     Silhouettes, cluster sizes, top tracks and a score sample are stored beside it; all of them
-    replace earlier tables."""
+    replace earlier tables. The last thing written is a record of the run: what its input was
+    (``made_from``) and where its tables are."""
     d = model.pca.k
     sweep = kmeans_sweep(model.scores(), d)
     k, fit = best_k(sweep)
@@ -92,12 +93,19 @@ def run_segments(spark: SparkSession, model: TrackModel, out_dir: str) -> Segmen
                                 scale_expr_from_columns(model.moments).alias("_z"))
     segmented = scaled.select(*SEGMENT_KEEP, "features", pinned(pca_scores_expr("_z", model.pca)).alias("scores"))
     segmented = segmented.withColumn("cluster", fit.assign("scores").cast("int"))
-    store = lambda df, name: replace_table(df, f"{out_dir}/{name}")
-    table = store(segmented, "segmented_tracks")
-    sil = spark.createDataFrame([(kk, s) for kk, s, _ in sweep], "k int, silhouette double")
+    store = lambda df, name: write_version(df, f"{out_dir}/{name}")
+    paths = {"table": store(segmented, "segmented_tracks")}
+    table = spark.read.schema(segmented.schema).parquet(paths["table"])
     sample = sample_fraction(table, "id", 0.1, config.SAMPLE_SEED).select("id", "cluster", "scores")
-    return SegmentResult(table, k, store(sil, "silhouettes"), store(cluster_sizes_of(table), "cluster_sizes"),
-                         store(top_per_cluster(table), "top_tracks"), store(sample, "score_sample"))
+    paths |= {"silhouettes": store(spark.createDataFrame([(kk, s) for kk, s, _ in sweep], "k int, silhouette double"), "silhouettes"),
+              "sizes": store(cluster_sizes_of(table), "cluster_sizes"), "top_tracks": store(top_per_cluster(table), "top_tracks"),
+              "sample": store(sample, "score_sample")}
+    store(spark.createDataFrame([(made_from, k, paths)], "made_from string, k int, paths map<string,string>"), "runs")
+    return read_segments(spark, k, paths)
+
+
+def read_segments(spark: SparkSession, k: int, paths: dict[str, str]) -> SegmentResult:
+    return SegmentResult(k=k, **{name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def cluster_sizes_of(segmented: DataFrame) -> DataFrame:
@@ -124,8 +132,22 @@ def profiles_of(segmented: DataFrame) -> DataFrame:
                       "mean_popularity", "first_year", "last_year")
 
 
+def _segment_source(spark: SparkSession, data_dir: str) -> str:
+    return f"{__version__}:{input_state(spark, table_path(data_dir, 'tracks'))}"
+
+
 def segment_tracks_result(spark: SparkSession, data_dir: str) -> SegmentResult:
-    return run_segments(spark, track_model(spark, data_dir), output_dir(spark, "segment_tracks", data_dir))
+    made_from = _segment_source(spark, data_dir)  # before the tracks are read: later changes count as changes
+    return run_segments(spark, track_model(spark, data_dir), output_dir(spark, "segment_tracks", data_dir), made_from)
+
+
+def current_segments(spark: SparkSession, data_dir: str) -> SegmentResult:
+    """The stored segments, if the newest run had the tracks as they are now; otherwise a new run's."""
+    runs = current_table(spark, f"{output_dir(spark, 'segment_tracks', data_dir)}/runs")
+    run = runs.first() if runs is not None else None
+    if run and run["made_from"] == _segment_source(spark, data_dir) and all(is_complete(spark, p) for p in run["paths"].values()):
+        return read_segments(spark, run["k"], run["paths"])
+    return segment_tracks_result(spark, data_dir)
 
 
 def segment_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +155,15 @@ def segment_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_tracks_result(spark, data_dir).sizes
+    return current_segments(spark, data_dir).sizes
 
 
 def top_tracks_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_tracks_result(spark, data_dir).top_tracks
+    return current_segments(spark, data_dir).top_tracks
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles_of(segment_tracks_result(spark, data_dir).table)
+    return profiles_of(current_segments(spark, data_dir).table)
 
 
 def pc_columns(scores: str = "scores"):
@@ -165,7 +187,7 @@ def labelled_cluster_sample(segmented: DataFrame, fraction: float = 0.001, n: in
 
 def pca_sample_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled sample; the ranges of its scores are stored beside."""
-    sample = stored(labelled_cluster_sample(segment_tracks_result(spark, data_dir).table), "sample")
+    sample = stored(labelled_cluster_sample(current_segments(spark, data_dir).table), "sample")
     replace_table(score_ranges(sample), f"{output_dir(spark, 'pca_sample_by_cluster', data_dir)}/score_ranges")
     return sample
 

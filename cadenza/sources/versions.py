@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.session import new_run_dir
 
@@ -22,13 +23,27 @@ def _located(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def is_complete(spark: SparkSession, version: str) -> bool:
+    """Whether the folder of a version exists and was written to its end."""
+    files, mark = _located(spark, f"{version}/_SUCCESS")
+    return files.exists(mark)
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """One value for the names, sizes and times of a table's files, which are not opened: results
+    that were stored with the same value are still those of the table."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """Numbers and folders of a table's complete versions, oldest first."""
     files, root = _located(spark, table_dir)
     found = []
     for status in files.listStatus(root) if files.exists(root) else []:
         name = status.getPath().getName()
-        if (number := re.fullmatch(r"v(\d+)-[0-9a-f]{32}", name)) and files.exists(_located(spark, f"{table_dir}/{name}/_SUCCESS")[1]):
+        if (number := re.fullmatch(r"v(\d+)-[0-9a-f]{32}", name)) and is_complete(spark, f"{table_dir}/{name}"):
             found.append((int(number[1]), f"{table_dir}/{name}"))
     return sorted(found)
 

@@ -1,6 +1,8 @@
 """Stored tables are replaced as a whole, and operators that build on them."""
 
 import glob
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cadenza.operators import drift as T
 from cadenza.operators.clean import id_duplicates
 from cadenza.operators.itemsets import pair_counts
 from cadenza.operators.relational import connected_groups
-from cadenza.plans import cleaning
+from cadenza.plans import cleaning, segments
 from cadenza.session import output_dir
 from cadenza.sources.versions import RunningTable, current_table, replace_table, versions
 
@@ -40,6 +42,21 @@ def test_a_second_run_replaces_the_clean_table(spark, odd):
     assert current_table(spark, f"{output_dir(spark, 'clean_tracks', odd)}/clean_tracks").count() == first
 
 
+def test_reports_read_stored_segments_until_the_tracks_change(spark, sf001, tmp_path, monkeypatch):
+    shutil.copyfile(os.path.join(sf001, "tracks.parquet"), tmp_path / "tracks.parquet")
+    data, runs = str(tmp_path), []
+    job = segments.run_segments
+    monkeypatch.setattr(segments, "run_segments", lambda *args: runs.append(args) or job(*args))
+    table = segments.segment_tracks(spark, data)
+    sizes = {r["cluster"]: r["rows"] for r in segments.cluster_sizes(spark, data).collect()}
+    assert len(runs) == 1 and sizes == {r["cluster"]: r["count"] for r in table.groupBy("cluster").count().collect()}
+    assert segments.cluster_profiles(spark, data).count() == len(sizes) and len(runs) == 1
+    half = spark.read.parquet(os.path.join(sf001, "tracks.parquet")).where("crc32(id) % 2 = 0").toPandas()
+    half.to_parquet(tmp_path / "tracks.parquet")
+    assert sum(r["rows"] for r in segments.cluster_sizes(spark, data).collect()) < sum(sizes.values())
+    assert len(runs) == 2
+
+
 def test_bands_as_columns(spark):
     counts = spark.createDataFrame([(2000, 1, "1 - 2", 4), (2000, 9, "9 - 10", 1), (2001, 8, "8 - 9", 2), (2002, 9, "9 - 10", 3)],
                                    "year int, bin_index int, distance_bin string, track_count bigint")
