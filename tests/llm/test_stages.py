@@ -31,3 +31,25 @@ def test_stages_keep_columns_of_any_name(spark, docs):
     assert seen["quality rules"].keys() == {*range(40), 100, 101, 102, None}
     assert "\n" not in seen["line dedup"][102] and 100 not in seen["line dedup"] and 3 in seen["line dedup"]
     assert seen["near-duplicate removal"].keys() == seen["line dedup"].keys()
+
+
+def test_whole_pipeline_packs_what_its_stages_keep(spark, docs, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate(letters)}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "byte_bpe_50k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas().sort_values(["sequence_id", "offset"])
+    ends = pieces.groupby("sequence_id")["length"].cumsum()
+    assert ends.max() <= 1024 and (ends - pieces["length"] == pieces["offset"]).all()
+    kept = {None if i != i else int(i) for i in pieces["doc_id"]}
+    assert kept <= {*range(40), 101, 102, None} and len(kept) > 20
+    # every byte is one token here, and each text that stays is followed by one end
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    tokens = pieces.groupby("doc_id")["length"].sum()
+    copies = pieces[pieces["piece"] == 0].groupby("doc_id").size()
+    assert all(tokens[i] == copies[i] * (len(texts[i]) + 1) for i in kept if i is not None and i < 40)
