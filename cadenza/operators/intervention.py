@@ -41,21 +41,32 @@ class Design:
     def fourier_terms(self) -> list[str]:
         return [f"{wave}{k}" for k in range(1, self.order + 1) for wave in ("sin", "cos")]
 
+    @property
+    def knot_terms(self) -> list[str]:
+        return [f"knot_{knot}" for knot in self.knots]
+
 
-def event_terms(events: DataFrame) -> DataFrame:
+def event_terms(events: DataFrame, design: Design = Design()) -> DataFrame:
     """Rows (term, period): the periods in which each event term is 1.
 
     ``events`` holds event_name, ds, lower_window and upper_window (null: 0). For every offset o
     from the lower to the upper window there is a term, 1 in period p when p - o is the year of
-    one of the event's dates. It is named after the event, with _o unless o is 0. A window whose
-    lower end exceeds its upper end is empty; repeated rows count once.
+    one of the event's dates. It is named after the event, with _o unless o is 0. An event that is
+    called like another term of the model, such as "trend" or the "strike_1" of an event "strike",
+    gets " (event)" behind its name, so no two terms share one. A window whose lower end exceeds its
+    upper end is empty; repeated rows count once.
     """
     dated = events.where(F.col("event_name").isNotNull() & F.col("ds").isNotNull()).select(
         "event_name", F.year("ds").alias("y"), F.coalesce("lower_window", F.lit(0)).cast("int").alias("lo"),
         F.coalesce("upper_window", F.lit(0)).cast("int").alias("hi"))
     each = dated.where("lo <= hi").select("event_name", "y", F.explode(F.sequence("lo", "hi")).alias("o"))
-    name = F.when(F.col("o") == 0, F.col("event_name")).otherwise(F.concat_ws("_", "event_name", "o"))
-    return each.select(name.alias("term"), (F.col("y") + F.col("o")).alias("period")).distinct()
+    shifted = F.concat_ws("_", "event_name", "o")
+    taken = each.where("o <> 0").select(shifted.alias("bare"), F.lit(True).alias("taken")).distinct()
+    # the mark itself does not tell names apart: "trend" and "trend (event)" both get one more
+    marked = each.withColumn("bare", F.regexp_replace("event_name", r"( \(event\))+\z", "")).join(taken, "bare", "left")
+    clash = F.col("taken").isNotNull() | F.col("bare").isin(*BASE_TERMS, *design.fourier_terms, *design.knot_terms)
+    name = F.when(F.col("o") != 0, shifted).when(clash, F.concat("event_name", F.lit(" (event)"))).otherwise(F.col("event_name"))
+    return marked.select(name.alias("term"), (F.col("y") + F.col("o")).alias("period")).distinct()
 
 
 def design_columns(design: Design, period: str = "year") -> dict[str, Column]:
@@ -78,14 +89,14 @@ def its_design(series: DataFrame, design: Design, period: str = "year") -> DataF
                          c["step"].alias("step"), c["ramp"].cast("int").alias("ramp"))
 
 
-def its_event_values(series: DataFrame, events: DataFrame, period: str = "year") -> DataFrame:
+def its_event_values(series: DataFrame, events: DataFrame, period: str = "year", design: Design = Design()) -> DataFrame:
     """(series, period, term, value), one row per event term; ``events`` as in event_terms.
 
     Each term gets a calendar of the periods that the series span, which is joined by period.
     """
     span = series.agg(F.min(period).alias("first"), F.max(period).alias("last")).first()
     periods = F.sequence(F.lit(span["first"]).cast("int"), F.lit(span["last"]).cast("int"))
-    fired = event_terms(events)
+    fired = event_terms(events, design)
     calendar = fired.select("term").distinct().select("term", F.explode(periods).alias("period"))
     values = calendar.join(fired.withColumn("value", F.lit(1)), ["term", "period"], "left")
     return series.select("series", F.col(period)).join(values.withColumnRenamed("period", period), period).select(
@@ -111,27 +122,26 @@ def full_design(series: DataFrame, design: Design, events: DataFrame | None = No
     )
     if events is None:
         return designed.withColumn("events", F.array().cast("array<string>"))
-    fired = event_terms(events).groupBy("period").agg(F.sort_array(F.collect_set("term")).alias("events"))
+    fired = event_terms(events, design).groupBy("period").agg(F.sort_array(F.collect_set("term")).alias("events"))
     return designed.join(fired, "period", "left")
 
 
 def _matrix(pdf: pd.DataFrame, design: Design) -> tuple[list[str], list[str], np.ndarray]:
     """Names, kinds (base, event, cycle) and values of the terms. Event terms that are never 1 in
-    the series are left out; one that is called like another term is marked as an event."""
+    the series are left out."""
     terms = list(BASE_TERMS)
     cols = [np.ones(len(pdf)), pdf["period"].to_numpy(float) - design.t0,
             pdf["level_change"].to_numpy(float), pdf["slope_change"].to_numpy(float)]
     fired = [set() if e is None else set(e) for e in pdf["events"]]
     names = sorted(set().union(*fired))
-    reserved = {*BASE_TERMS, *design.fourier_terms, *(f"knot_{knot}" for knot in design.knots)}
     for name in names:
-        terms.append(f"{name} (event)" if name in reserved else name)
+        terms.append(name)
         cols.append(np.array([float(name in f) for f in fired]))
     for f in design.fourier_terms:
         terms.append(f)
         cols.append(pdf[f].to_numpy(float))
+    terms += design.knot_terms
     for knot in design.knots:
-        terms.append(f"knot_{knot}")
         cols.append(np.maximum(pdf["period"].to_numpy(float) - knot, 0))
     kinds = (["base"] * len(BASE_TERMS) + ["event"] * len(names) + ["cycle"] * len(design.fourier_terms)
              + ["knot"] * len(design.knots))

@@ -85,6 +85,19 @@ def test_events_may_have_any_name(spark):
     assert found["trend (event)"] == pytest.approx(5, abs=1e-6) and found["trend"] == pytest.approx(2, abs=1e-6)
 
 
+def test_no_two_terms_share_a_name(spark):
+    events = _events(spark, [("strike", "1970-01-01", 0, 1), ("strike_1", "1980-01-01", 0, 0), ("trend", "1990-01-01", 0, 1),
+                             ("trend (event)", "1995-01-01", 0, 0), ("tour (event)", "1996-01-01", 0, 0), ("knot_1960", "1997-01-01", 0, 0)])
+    named = {(r["term"], r["period"]) for r in I.event_terms(events).collect()}
+    assert named == {("strike", 1970), ("strike_1", 1971), ("strike_1 (event)", 1980), ("trend (event)", 1990), ("trend_1", 1991),
+                     ("trend (event) (event)", 1995), ("tour (event)", 1996), ("knot_1960", 1997)}
+    bent = {r["term"] for r in I.event_terms(events, I.Design(knots=(1960,))).collect()}
+    assert "knot_1960 (event)" in bent and "knot_1960" not in bent
+    series = spark.createDataFrame([(1, 1980, 5.0), (1, 1971, 5.0)], "series int, year int, y double")
+    ones = {(r["year"], r["term"]) for r in I.its_event_values(series, events).where("value = 1").collect()}
+    assert ones == {(1971, "strike_1"), (1980, "strike_1 (event)")}
+
+
 def test_every_year_as_change_year(spark):
     rows = [(1, t, float(_planted(t)) + (t % 3)) for t in range(1942, 2020)]
     series = spark.createDataFrame(rows, "series int, year int, y double")
