@@ -49,6 +49,15 @@ def test_nearest_items_are_exact_with_full_reach(spark):
     assert nearest_items(df.limit(0), "id", "v").count() == 0
 
 
+def test_nearest_items_in_many_cells_are_those_of_one(spark):
+    draw = random.Random(2)
+    rows = [(f"t{i:03}", [float(draw.randint(0, 4)), draw.random() * 3, draw.random()]) for i in range(400)]
+    rows += [("many", [9 + draw.random(), 9.0, 9.0]) for _ in range(60)]  # a cell with a single item
+    df = spark.createDataFrame(rows, "id string, v array<double>")
+    one, many = (sorted(map(tuple, nearest_items(df, "id", "v", 5, reach=1.0, cell_size=size).collect())) for size in (1000, 20))
+    assert len(one) == 401 * 5 and many == one
+
+
 def test_similar_tracks_find_the_nearest(spark, sf01):
     scores = track_model(spark, sf01).scores().select("id", "scores").cache()
     found = nearest_items(scores, "id", "scores").toPandas()
