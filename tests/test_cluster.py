@@ -151,3 +151,13 @@ def test_reports_of_the_clusterings_can_be_read_back(spark, sf001):
     sample = segments.pca_sample_by_cluster(spark, sf001).toPandas()
     ranges = current_table(spark, output_dir(spark, "pca_sample_by_cluster", sf001) + "/score_ranges").first()
     assert ranges["min_pc1"] == (sample["pc1"].min() if len(sample) else None)
+
+
+def test_passes_over_all_rows_stay_few_when_few_can_be_fetched(spark, monkeypatch):
+    monkeypatch.setattr(K, "BOUNDED_ROWS", 100)
+    x = np.random.default_rng(5).random((20_000, 2))
+    df = spark.createDataFrame([(v,) for v in x.tolist()], "v array<double>")
+    fit = K.fit_kmeans(df, "v", 7, seed=3, d=2)
+    near = ((x[:, None] - fit.centers[None]) ** 2).sum(2).argmin(1)
+    assert np.allclose(fit.centers, [x[near == c].mean(0) for c in range(7)], atol=1e-9)
+    assert fit.iterations <= 15
