@@ -61,17 +61,37 @@ def genre_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     decade = (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")
     rows = stored(tracks_with_genres(spark, data_dir, "id", "year", "popularity", *FEATURES).select(
         "id", decade, "popularity", *FEATURES, "genres"), "tracks_with_genres")
-    totals = [F.count("*").alias("rows"), F.count_distinct("id").alias("tracks"), F.avg("popularity").alias("mean_popularity"),
+    totals = [F.count("*").alias("rows"), F.avg("popularity").alias("mean_popularity"),
               *[F.avg(c).alias(f"m{i}") for i, c in enumerate(FEATURES)]]
+    group = ["level", "decade", "genre"]
 
     whole = rows.groupingSets([["decade"], []], "decade").agg(F.grouping("decade").alias("g"), *totals).select(
         F.when(F.col("g") == 1, "all").otherwise("decade").alias("level"), "decade", F.lit(None).cast("string").alias("genre"),
-        "rows", "tracks", "mean_popularity", _array("m").alias("mean_features")).where("rows > 0")
+        "rows", "mean_popularity", _array("m").alias("mean_features")).where("rows > 0")
     each = rows.withColumn("genre", F.explode_outer("genres")).groupingSets([["genre"], ["decade", "genre"]], "decade", "genre")
     split = each.agg(F.grouping("decade").alias("g"), *totals).select(
         F.when(F.col("g") == 1, "genre").otherwise("decade_genre").alias("level"), "decade", "genre",
-        "rows", "tracks", "mean_popularity", _array("m").alias("mean_features"))
-    return whole.unionByName(split)
+        "rows", "mean_popularity", _array("m").alias("mean_features"))
+    counts = _groups_of_tracks(rows).groupBy(group).agg(F.count("*").alias("tracks"))
+    missing = lambda df, *columns: df.withColumns({c: F.lit(None) for c in columns})
+    both = missing(whole.unionByName(split), "tracks").unionByName(missing(counts, "rows", "mean_popularity", "mean_features"))
+    values = ["rows", "tracks", "mean_popularity", "mean_features"]
+    return both.groupBy(group).agg(*[F.max(c).alias(c) for c in values])
+
+
+def _groups_of_tracks(rows: DataFrame) -> DataFrame:
+    """One row (level, decade, genre) for every track and group that it belongs to.
+
+    A track's few rows are gathered first, so that its groups are told apart within one row instead
+    of in a table of all tracks and groups."""
+    kind = "struct<level:string,decade:int,genre:string>"
+    of = lambda level, decade=None, genre=None: F.struct(*[x if x is not None else F.lit(None) for x in (F.lit(level), decade, genre)]).cast(kind)
+    genres = lambda row: F.when(F.size(row["genres"]) > 0, row["genres"]).otherwise(F.array(F.lit(None).cast("string")))
+    seen = rows.groupBy("id").agg(F.collect_set(F.struct("decade", "genres")).alias("seen"))
+    groups = F.concat(F.array(of("all")), F.transform("seen", lambda row: of("decade", row["decade"])),
+                      F.flatten(F.transform("seen", lambda row: F.transform(genres(row), lambda g: of("genre", None, g)))),
+                      F.flatten(F.transform("seen", lambda row: F.transform(genres(row), lambda g: of("decade_genre", row["decade"], g)))))
+    return seen.select(F.inline(F.array_distinct(groups)))
 
 
 def drift_by_genre_mix(spark: SparkSession, data_dir: str, since: int = config.ITS_T0) -> DataFrame:

@@ -130,6 +130,16 @@ def test_previous_record_of_each_key(spark):
         before[k] = (None if t % 7 == 0 else f"{k}{t}{i}",)
 
 
+def test_groups_of_tracks_list_each_group_once(spark):
+    rows = spark.createDataFrame([("a", 1990, ["x", "y"]), ("a", 1990, ["x", "y"]), ("a", 2000, ["x"]), ("b", 1990, [])],
+                                 "id string, decade int, genres array<string>")
+    got = [tuple(r) for r in catalogue._groups_of_tracks(rows).collect()]
+    expected = {("all", None, None): 2, ("decade", 1990, None): 2, ("decade", 2000, None): 1, ("genre", None, "x"): 1, ("genre", None, "y"): 1,
+                ("genre", None, None): 1, ("decade_genre", 1990, "x"): 1, ("decade_genre", 1990, "y"): 1, ("decade_genre", 2000, "x"): 1,
+                ("decade_genre", 1990, None): 1}
+    assert {g: got.count(g) for g in got} == expected
+
+
 def test_frequent_texts_within_their_bound(spark):
     draw = random.Random(4)
     rows = [(draw.choice(["a", "b"]) if draw.random() < 0.3 else f"r{i}", None if i % 2 else "é", "") for i in range(4000)]
