@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.sources.versions import stored
+
 
 def with_previous(df: DataFrame, by: str, order: Sequence[str], value: str, part: Column, name: str = "previous") -> DataFrame:
     """Adds ``name``: a struct with the ``value`` of the key's previous row, null for its first row.
@@ -22,3 +24,11 @@ def with_previous(df: DataFrame, by: str, order: Sequence[str], value: str, part
     carried = last.select(by, "_part", F.lag("_last").over(Window.partitionBy(by).orderBy("_part")).alias("_carried"))
     return inner.join(carried, [by, "_part"]).select(
         *df.columns, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_inner")).alias(name))
+
+
+def in_parts(df: DataFrame, by: str, order: Sequence[str], name: str = "part", part_rows: int = 200_000) -> DataFrame:
+    """Adds ``name``: the number of a row's part, where parts of about ``part_rows`` follow each other in
+    the order of keys and times. So a key with very many rows at nearly the same time has several."""
+    rows = stored(df, "records")
+    parts = rows.count() // part_rows + 1
+    return stored(rows.repartitionByRange(parts, by, *order).withColumn(name, F.spark_partition_id()), "records_in_parts")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.parse import parse_list
 from cadenza.operators.clean import clean_tracks
-from cadenza.operators.previous import with_previous
+from cadenza.operators.previous import in_parts, with_previous
 from cadenza.sources import schemas
 from cadenza.streaming.jobs import source
 
@@ -104,7 +104,8 @@ def start_active_periods(spark: SparkSession, source_dir: str, table_dir: str, c
 
 def genre_changes(records: DataFrame) -> DataFrame:
     """The records whose genres differ from those of the same artist's record before them."""
-    ordered = with_previous(records.distinct(), "artist_id", ["fetched_at", "track_id"], "items", F.to_date("fetched_at"))
+    order = ["fetched_at", "track_id"]
+    ordered = with_previous(in_parts(records.distinct(), "artist_id", order), "artist_id", order, "items", F.col("part"))
     return ordered.where(F.col("previous").isNotNull() & (F.col("previous.items") != F.col("items"))).select(
         "artist_id", "fetched_at", "track_id", F.col("previous.items").alias("before"), F.col("items").alias("after"))
 

@@ -11,7 +11,7 @@ from cadenza.operators.breakpoints import trend_segments
 from cadenza.operators.clean import clean_tracks
 from cadenza.operators.compare import table_changes
 from cadenza.operators.frequent import frequent_texts, trimmed
-from cadenza.operators.previous import with_previous
+from cadenza.operators.previous import in_parts, with_previous
 from cadenza.operators.relational import connected_groups
 from cadenza.operators.similar import nearest_items
 from cadenza.plans import catalogue, decomposition, genres
@@ -130,6 +130,15 @@ def test_previous_record_of_each_key(spark):
         before[k] = (None if t % 7 == 0 else f"{k}{t}{i}",)
 
 
+def test_a_key_with_all_records_at_one_time_is_spread(spark):
+    df = spark.createDataFrame([("hot", 7, i, i * i) for i in range(2000)] + [(f"k{i}", 7, i, i) for i in range(50)], "k string, t int, i int, v int")
+    parts = in_parts(df, "k", ["t", "i"], part_rows=200)
+    assert max(r["count"] for r in parts.groupBy("part").count().collect()) < 600
+    got = {(r.k, r.i): r.previous for r in with_previous(parts, "k", ["t", "i"], "v", F.col("part")).collect()}
+    assert len(got) == 2050 and all(got["hot", i].v == (i - 1) ** 2 for i in range(1, 2000))
+    assert got["hot", 0] is None and got["k7", 7] is None
+
+
 def test_groups_of_tracks_list_each_group_once(spark):
     rows = spark.createDataFrame([("a", 1990, ["x", "y"]), ("a", 1990, ["x", "y"]), ("a", 2000, ["x"]), ("b", 1990, [])],
                                  "id string, decade int, genres array<string>")
