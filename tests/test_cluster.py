@@ -161,3 +161,24 @@ def test_passes_over_all_rows_stay_few_when_few_can_be_fetched(spark, monkeypatc
     near = ((x[:, None] - fit.centers[None]) ** 2).sum(2).argmin(1)
     assert np.allclose(fit.centers, [x[near == c].mean(0) for c in range(7)], atol=1e-9)
     assert fit.iterations <= 15
+
+
+def test_passes_stay_few_and_bounded_on_many_rows(spark, monkeypatch):
+    # A pass brings back about as many rows near borders as it may, however many rows there are.
+    monkeypatch.setattr(K, "BOUNDED_ROWS", 1000)
+    brought, one_pass = [], K._one_pass
+
+    def counted(*args):
+        totals, near = one_pass(*args)
+        brought.extend(len(rows) for rows in near.values())
+        return totals, near
+
+    monkeypatch.setattr(K, "_one_pass", counted)
+    x = np.random.default_rng(8).random((60_000, 2))
+    df = spark.createDataFrame([(v,) for v in x.tolist()], "v array<double>")
+    fits = K.fit_kmeans_many(df, "v", [3, 7], d=2)
+    for k, fit in fits.items():
+        near = ((x[:, None] - fit.centers[None]) ** 2).sum(2).argmin(1)
+        assert np.allclose(fit.centers, [x[near == c].mean(0) for c in range(k)], atol=1e-9)
+        assert sum(fit.sizes) == len(x)
+    assert len(brought) <= 1 + 2 * 10 and max(brought) <= 1.5 * K.MOST_TIMES * K.BOUNDED_ROWS
