@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cadenza import config
 from cadenza.operators import cluster as K
 from cadenza.plans import segments
 from cadenza.plans.models import track_model
@@ -182,3 +183,25 @@ def test_passes_stay_few_and_bounded_on_many_rows(spark, monkeypatch):
         assert np.allclose(fit.centers, [x[near == c].mean(0) for c in range(k)], atol=1e-9)
         assert sum(fit.sizes) == len(x)
     assert len(brought) <= 1 + 2 * 10 and max(brought) <= 1.5 * K.MOST_TIMES * K.BOUNDED_ROWS
+
+
+def test_vectors_are_clustered_by_their_products_with_a_basis(spark, sf001):
+    m = track_model(spark, sf001)
+    fit = K.fit_kmeans(m.scaled(), "scaled", 4, d=len(config.FEATURE_COLUMNS), basis=m.pca.basis())
+    expected = m.scores().withColumn("cluster", fit.assign("scores"))
+    labelled = K.with_clusters(m.scaled(), "scaled", fit, m.pca.basis())
+    assert labelled.exceptAll(expected).isEmpty() and expected.exceptAll(labelled).isEmpty()
+    rows = labelled.collect()
+    means = [np.mean([r["scores"] for r in rows if r["cluster"] == c], axis=0) for c in range(4)]
+    assert np.allclose(fit.centers, means, atol=1e-9)
+
+
+def test_one_look_at_all_rows_finds_seeds_beyond_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(K, "BOUNDED_ROWS", 50)
+    looks, far_rows = [], K._far_rows
+    monkeypatch.setattr(K, "_far_rows", lambda *args: looks.append(args) or far_rows(*args))
+    x = np.random.default_rng(4).random((5000, 2))
+    x[77] = 1e6
+    df = spark.createDataFrame([(v,) for v in x.tolist()], "v array<double>")
+    assert K.fit_kmeans(df, "v", 2, d=2).sizes == (4999, 1)
+    assert len(looks) == 1
