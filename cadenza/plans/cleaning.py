@@ -13,7 +13,7 @@ from cadenza.session import output_dir
 from cadenza.sources import schemas
 from cadenza.sources.csv import read_csv_exports
 from cadenza.sources.tables import read_tracks
-from cadenza.sources.versions import replace_table
+from cadenza.sources.versions import replace_table, stored
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,8 @@ def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_csv_exports(spark: SparkSession, csv_path: str) -> CleanResult:
-    """The clean table and its rejects straight from the catalogue's CSV export."""
-    return run_clean(read_csv_exports(spark, csv_path, schemas.RAW_TRACKS), output_dir(spark, "clean_tracks", csv_path))
+    """The clean table and its rejects straight from the catalogue's CSV export, which is parsed once."""
+    return run_clean(stored(read_csv_exports(spark, csv_path, schemas.RAW_TRACKS), "csv_tracks"), output_dir(spark, "clean_tracks", csv_path))
 
 
 def track_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from cadenza.functions.hashing import unit_hash
 from cadenza.operators import buckets as B
 from cadenza.operators.records import latest_per_key
 from cadenza.operators.sampling import sample_fraction
+from cadenza.sources import csv
 from cadenza.sources.csv import read_csv, write_csv
 
 
@@ -62,6 +63,32 @@ def test_csv_round_trip_keeps_every_field(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_one_csv_file_is_read_in_many_parts(spark, tmp_path, monkeypatch):
+    # made-up values: fields over many lines, with quotes, delimiters and blanks where parts may begin
+    texts = ['plain', 'two\nlines', '\n\n"quoted", \n"', 'a,"\n",b\n' * 9, "", None, 'x\r\ny', ' "', '"\n', "end\r"]
+    rows = [(str(i), texts[i % 10], texts[i * 7 % 9]) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, a string, b string")
+    write_csv(df.coalesce(1), str(tmp_path / "csv"))
+    parts, stored = [], csv.stored
+    monkeypatch.setattr(csv, "stored", lambda df, name: parts.append(df.rdd.getNumPartitions()) or stored(df, name))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97", "1000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            back = read_csv(spark, str(tmp_path / "csv"), df.schema).collect()
+            assert sorted(back, key=lambda r: int(r.k)) == df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts[0] > 50 and parts[1] > 5
+
+
+def test_csv_of_other_writers(spark, tmp_path):
+    # made-up text: quotes inside unquoted fields, and lines that end with both characters
+    (tmp_path / "a.csv").write_bytes(b'k,a\r\n1,5" disc\r\n2,"x\r\ny"\r\n3,\r\n\r\n4,"7"" disc"')
+    got = read_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], "k string, a string").schema).collect()
+    assert sorted(map(tuple, got)) == [("1", '5" disc'), ("2", "x\r\ny"), ("3", None), ("4", '7" disc')]
+
+
 def test_latest_per_key(spark):
     rows = [("t1", "old", dt.datetime(2026, 3, 1)), ("t1", "new", dt.datetime(2026, 3, 5)),
             ("t1", "late", dt.datetime(2026, 3, 3)), ("t2", "only", dt.datetime(2026, 3, 2))]
