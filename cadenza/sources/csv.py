@@ -86,6 +86,8 @@ def _followed_lines(batches):
             here = (file.dictionary[int(code[lo])].as_py(), int(start[lo]))
             if here != part:
                 part, number, state, record = here, 0, [False, True], [0, 0]
+                if not here[1] and "\r" in value[lo].as_py()[:-1]:
+                    raise ValueError(f"{here[0]}: lines must end with a line feed")
             added = [pa.array(np.arange(number, number + hi - lo))]
             for case in (0, 1):
                 after = _open_after(opens[lo:hi], stays[lo:hi], state[case])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import unit_hash
@@ -87,6 +88,9 @@ def test_csv_of_other_writers(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'k,a\r\n1,5" disc\r\n2,"x\r\ny"\r\n3,\r\n\r\n4,"7"" disc"')
     got = read_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], "k string, a string").schema).collect()
     assert sorted(map(tuple, got)) == [("1", '5" disc'), ("2", "x\r\ny"), ("3", None), ("4", '7" disc')]
+    (tmp_path / "b.csv").write_bytes(b"k,a\r1,x\r")
+    with pytest.raises(Exception, match="line feed"):
+        read_csv(spark, str(tmp_path / "b.csv"), spark.createDataFrame([], "k string, a string").schema)
 
 
 def test_latest_per_key(spark):
