@@ -205,3 +205,14 @@ def test_one_look_at_all_rows_finds_seeds_beyond_the_sample(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in x.tolist()], "v array<double>")
     assert K.fit_kmeans(df, "v", 2, d=2).sizes == (4999, 1)
     assert len(looks) == 1
+
+
+def test_steps_between_passes_use_small_products(monkeypatch):
+    # Large products start threads of the matrix library for every k at once, which then wait for each other.
+    sizes, closeness = [], K._closeness
+    monkeypatch.setattr(K, "_closeness", lambda xt, centers: sizes.append(xt.shape[1] * centers.size) or closeness(xt, centers))
+    x = np.random.default_rng(6).random((80_000, 2))
+    centers = K._moved_centers(x, np.ones(len(x)), x[:5])
+    near = ((x[:, None] - centers[None]) ** 2).sum(2).argmin(1)
+    assert np.allclose(centers, [x[near == c].mean(0) for c in range(5)], atol=1e-9)
+    assert max(sizes) <= 250_000
